@@ -395,7 +395,7 @@ def sales_velocity(daily: DataFrame) -> DataFrame:
     with_prev = daily.select("sales_date", "total_sales", prev.alias("previous_total"))
     change = rounded_ratio(
         unscaled(F.col("total_sales") - F.col("previous_total")) * 100, unscaled(F.col("previous_total")),
-        2, 2, "decimal(38,2)")
+        0, 2, "decimal(38,2)")
     return with_prev.select("sales_date", "total_sales", "previous_total",
                             F.when(F.col("previous_total") != 0, change).alias("pct_change"))
 
