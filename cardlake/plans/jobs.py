@@ -429,3 +429,30 @@ def insert_transaction_with_stubs(spark: SparkSession, source_dir: str, as_of: d
     target = wh.path("star/stubs_added")
     write_table(stubs, target)
     return read_table(spark, target)
+
+
+# ---------------------------------------------------------------- analytics
+
+def approx_distinct_cards_per_company(spark: SparkSession, source_dir: str) -> DataFrame:
+    from cardlake.plans import analytics
+
+    return analytics.approx_distinct_cards_per_company(warehouse(spark, source_dir).table("gold/transactions"))
+
+
+def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    from cardlake.plans import analytics
+
+    return analytics.approx_amount_quantiles(warehouse(spark, source_dir).table("gold/transactions"))
+
+
+def shared_iban_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    from cardlake.plans import analytics
+
+    return analytics.shared_iban_groups(warehouse(spark, source_dir).raw("credit_cards_raw"))
+
+
+def customer_segments(spark: SparkSession, source_dir: str, k: int = 4) -> DataFrame:
+    from cardlake.plans import analytics
+
+    wh = warehouse(spark, source_dir)
+    return analytics.customer_segments(wh.table("gold/transactions"), wh.table("silver/users"), k)

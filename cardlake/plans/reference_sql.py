@@ -585,6 +585,12 @@ CHECK_SCHEMA_VIOLATIONS_SQL = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
     ]) + "\n) WHERE violations > 0"
 
 
+STREAMING_COMPANY_HOURLY_SQL = _with("""
+SELECT business_id, date_trunc('hour', transaction_ts) AS window_start,
+       date_trunc('hour', transaction_ts) + INTERVAL 1 HOUR AS window_end, count(*) AS attempts,
+       CAST(coalesce(sum(CASE WHEN declined = false THEN amount END), 0) AS DECIMAL(38,2)) AS revenue
+FROM silver WHERE business_id IS NOT NULL GROUP BY business_id, date_trunc('hour', transaction_ts)""")
+
 ORACLES = {
     "bronze_load": BRONZE_LOAD_SQL,
     "silver_transactions": SILVER_TRANSACTIONS_SQL,
@@ -652,4 +658,9 @@ ORACLES = {
     "update_card_iban": UPDATE_CARD_IBAN_SQL,
     "drop_card_number": DROP_CARD_NUMBER_SQL,
     "insert_transaction_with_stubs": INSERT_TRANSACTION_WITH_STUBS_SQL,
+    "transactions_stream_ingest": SILVER_TRANSACTIONS_SQL,
+    "transactions_incremental_merge": SILVER_TRANSACTIONS_SQL,
+    "streaming_daily_sales": DAILY_SALES_SQL,
+    "streaming_card_status": CARD_STATUS_SQL,
+    "streaming_company_hourly": STREAMING_COMPANY_HOURLY_SQL,
 }
