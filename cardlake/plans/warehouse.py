@@ -28,6 +28,14 @@ def builds(*names: str, schema: StructType | None = None):
     return register
 
 
+def _register_builders() -> None:
+    """Import the modules whose functions register themselves as table writers."""
+    import importlib
+
+    for module in ("cardlake.plans.layers", "cardlake.plans.star", "cardlake.plans.aggregates"):
+        importlib.import_module(module)
+
+
 class Warehouse:
     """The bronze, silver, gold and star tables derived from one folder of raw exports.
 
@@ -54,6 +62,8 @@ class Warehouse:
 
     def ensure(self, name: str) -> None:
         if name not in self._built:
+            if name not in BUILDERS:
+                _register_builders()
             BUILDERS[name](self)
             self.mark_built(name)
 
