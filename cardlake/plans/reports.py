@@ -25,7 +25,7 @@ from cardlake.functions.cleaning import (
 )
 from cardlake.functions.dates import date_key
 from cardlake.functions.numeric import rounded_ratio, unscaled
-from cardlake.operators.numbering import last_n
+from cardlake.operators.numbering import key_sequence, last_n, trailing_sums
 
 REPORT_DATES = ("2015-04-29", "2018-07-20", "2024-03-13")
 
@@ -150,11 +150,10 @@ def marketing_summary(fact: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def card_history(fact: DataFrame) -> DataFrame:
-    """Every card's transactions numbered from the newest (1) to the oldest."""
+    """Every card's transactions numbered from the newest (1) to the oldest (skew-safe numbering)."""
     order = [F.col("transaction_ts").desc(), F.col("transaction_id").desc()]
-    recency = F.row_number().over(Window.partitionBy("card_id").orderBy(*order))
-    return fact.where(F.col("card_id").isNotNull()).select(
-        "card_id", "transaction_id", "declined", recency.alias("recency"))
+    rows = fact.where(F.col("card_id").isNotNull()).select("card_id", "transaction_id", "declined", "transaction_ts")
+    return key_sequence(rows, "card_id", order, "recency").select("card_id", "transaction_id", "declined", "recency")
 
 
 def card_status(fact: DataFrame, n: int = 3) -> DataFrame:
@@ -302,20 +301,18 @@ def nth_purchase(gold: DataFrame, users: DataFrame, n: int = 3) -> DataFrame:
 
 
 def purchase_sequence(gold: DataFrame) -> DataFrame:
-    number = F.row_number().over(Window.partitionBy("user_id").orderBy(*_purchase_order()))
-    return _buyers(gold).select("user_id", "transaction_id", "transaction_ts", "amount",
-                                number.alias("purchase_number"))
+    """Each user's accepted purchases numbered in time order (skew-safe numbering)."""
+    rows = _buyers(gold).select("user_id", "transaction_id", "transaction_ts", "amount")
+    return key_sequence(rows, "user_id", _purchase_order(), "purchase_number")
 
 
 def user_moving_average(gold: DataFrame) -> DataFrame:
     """Exact mean of each accepted purchase and up to two before it, per user (2 places)."""
-    ordered = Window.partitionBy("user_id").orderBy(*_purchase_order())
-    frame = ordered.rowsBetween(-2, 0)
-    units = unscaled(F.col("amount"))
-    return _buyers(gold).select(
-        "user_id", "transaction_id",
-        F.row_number().over(ordered).alias("purchase_number"),
-        rounded_ratio(F.sum(units).over(frame), F.count(F.lit(1)).over(frame), 2, 2, "decimal(28,2)").alias("moving_avg"),
+    numbered = purchase_sequence(gold)
+    sums = trailing_sums(numbered, "user_id", "purchase_number", unscaled(F.col("amount")), 3)
+    return numbered.join(sums, ["user_id", "purchase_number"]).select(
+        "user_id", "transaction_id", "purchase_number",
+        rounded_ratio(F.col("_sum"), F.col("_count"), 2, 2, "decimal(28,2)").alias("moving_avg"),
     )
 
 
