@@ -20,12 +20,17 @@ def skewed(spark):
 def test_key_sequence_matches_row_number(spark):
     df = skewed(spark)
     order = [F.col("ts").desc(), F.col("id").desc()]
-    got = key_sequence(df, "key", order, "n")
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")  # keep all 8 range partitions so the hot key spans several
+    try:
+        got = key_sequence(df, "key", order, "n").checkpoint(eager=True)
+        hot_parts = (df.repartitionByRange("key", *order).where(F.col("key") == "hot")
+                     .select(F.spark_partition_id()).distinct().count())
+    finally:
+        spark.conf.set(key, "true")
     want = df.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
     assert got.select("key", "id", "n").exceptAll(want.select("key", "id", "n")).count() == 0
     assert got.count() == df.count()
-    hot_parts = (df.repartitionByRange("key", *order).where(F.col("key") == "hot")
-                 .select(F.spark_partition_id()).distinct().count())
     assert hot_parts > 1
 
 
