@@ -26,6 +26,7 @@ def test_no_python_in_plan(spark, data_root, name):
 
 
 def test_filters_reach_the_scan(spark, data_root):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     plan = plan_of(jobs.sales_in_band_on_dates(spark, f"{data_root}/sf0.001"))
     assert "In(date_key, [20150429,20180720,20240313])" in plan
     assert "GreaterThanOrEqual(amount,350.00)" in plan
