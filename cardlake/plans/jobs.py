@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -422,7 +423,7 @@ def insert_transaction_with_stubs(spark: SparkSession, source_dir: str, as_of: d
         wh.ensure(f"star/{t}")
     rows = maintenance.new_fact_rows(spark, [{
         "transaction_id": "00000000-0000-4000-8000-000000000001", "card_id": "CcU-9999999999",
-        "company_id": "b-9999999999", "user_key": None, "amount": __import__("decimal").Decimal("111.11"),
+        "company_id": "b-9999999999", "user_key": None, "amount": Decimal("111.11"),
         "declined": False, "product_ids": None, "lat": None, "longitude": None,
     }], as_of)
     stubs = maintenance.insert_transactions_with_stubs(spark, {t: wh.path(f"star/{t}") for t in star.STAR_TABLES}, rows)

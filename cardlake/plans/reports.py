@@ -23,7 +23,6 @@ from cardlake.functions.cleaning import (
     tax_inclusive,
     trim_ws,
 )
-from cardlake.functions.dates import date_key
 from cardlake.functions.numeric import rounded_ratio, unscaled
 from cardlake.operators.numbering import key_sequence, last_n, trailing_sums
 
