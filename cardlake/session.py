@@ -48,7 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this setting names storage every executor can reach, and the
     library keeps its written tables and checkpoints under it. When the
-    setting is absent (a local run), a fresh folder is created and registered.
+    setting is absent, a local run gets a fresh folder; a cluster gets an
+    error, since its machines do not share their temporary folders.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -56,6 +57,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor reaches")
         configured = tempfile.mkdtemp(prefix="cardlake-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
