@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from cardlake.llm.text import utf8
+from cardlake.llm.text import byte_letters, utf8
 from cardlake.sources.scratch import stored
 
+_MARKS = b".,;:!?%&*#$()"  # a run of these at the end of a word is a piece of its own
 _WORDS_KEPT = 400_000  # words whose ids a worker remembers, about 60 MB
 
 
@@ -32,16 +33,27 @@ class _Ids(dict):
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self.encode = Tokenizer.from_file(path).encode
+        self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = np.array(self.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        if len(self) >= _WORDS_KEPT:
+            self.clear()
+        letters = word.rstrip(_MARKS)
+        if letters and len(letters) < len(word) and letters.isalpha():
+            ids = self[letters] + self[word[len(letters):]]
+        else:
+            ids = np.array(self.encode(word.decode()), "<u4").tobytes()
         if len(word) < 100:
-            if len(self) >= _WORDS_KEPT:
-                self.clear()
             self[word] = ids
         return ids
 
+    def encode(self, word: str) -> list[int]:
+        low = word.lower()
+        if low.isalpha() and max(low) < "\u0250":  # Latin letters are one piece: the library's model alone is four times as fast
+            return [t.id for t in self.model.tokenize(byte_letters(low))]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
 
 @cache
 def _ids(path: str) -> _Ids:
@@ -51,9 +63,9 @@ def _ids(path: str) -> _Ids:
 def token_ids(text: str, tokenizer: str, end: int) -> Column:
     """The token ids of a text column and a closing id, as little-endian 32-bit numbers.
 
-    For tokenizers that drop white space and never join what it separates, so
-    that words can be encoded one by one. ``tokenizer`` is a file that every
-    machine has.
+    For tokenizers that lower the case, drop white space and cut letters from
+    other marks, so that words can be encoded one by one. ``tokenizer`` is a
+    file that every machine has.
     """
     @arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.llm import exact_dedup, language, mixing, packing, simhash
+from cardlake.llm import exact_dedup, language, mixing, nearest, packing, quality, simhash, token_counts
 from cardlake.llm.text import held_out, read
+from cardlake.sources.scratch import stored
 
 
 def tokenizer_file(name: str) -> str:
@@ -49,3 +50,30 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """One row per piece: where each part of each tokenised document lies in sequences of 4,096 tokens."""
     return packing.pack_documents(read(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), size=4096, end=2)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each text is to be labelled good; learned from labelled documents that are not held out.
+
+    Of several labels for one document the lowest counts.
+    """
+    documents = read(spark, folder, "documents").select("doc_id", held_out("doc_id", 4).alias("held_out"), quality.text_statistics("text").alias("statistics"))
+    measured = stored(documents, "statistics")
+    labels = read(spark, folder, "labels").groupBy("doc_id").agg(F.min("quality").alias("label"))
+    trees = quality.learn(measured.where("not held_out").join(labels, "doc_id"))
+    scored = measured.select("doc_id", "held_out", quality.judge(spark, "statistics", trees).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of each text, and whether it has more than 1,024 tokens."""
+    documents = read(spark, folder, "documents")
+    counted = documents.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                               token_counts.count_tokens("text", tokenizer_file("byte_bpe_50k.json"), budget=1024).alias("found"))
+    return counted.select("doc_id", "n_bytes", "found.n_tokens", (F.col("found.n_tokens") > 1024).alias("over_limit"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors, by cosine, of every vector whose id is divisible by 50."""
+    codes = nearest.index(read(spark, folder, "embeddings"))
+    return nearest.search(codes, codes.where("id % 50 = 0"), k=5)

@@ -23,3 +23,19 @@ def utf8(text: str) -> Column:
 def held_out(key: str, divisor: int) -> Column:
     """One row in ``divisor`` is kept for testing, chosen by its id's checksum; a NULL id never is."""
     return F.coalesce(F.crc32(F.col(key).cast("string")) % divisor == 2, F.lit(False))
+
+
+def _byte_letters() -> dict[int, int]:
+    """Byte-level tokenizers write each byte as one printable letter: printable bytes as
+    themselves, the others as the code points from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: 256 + i for i, b in enumerate(others)}
+
+
+BYTE_LETTERS = _byte_letters()
+
+
+def byte_letters(text: str) -> str:
+    """A text as the vocabulary of a byte-level tokenizer spells it."""
+    return text.encode().decode("latin-1").translate(BYTE_LETTERS)
