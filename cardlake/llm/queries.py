@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.llm import exact_dedup, language, mixing, nearest, packing, quality, simhash, token_counts
+from cardlake.llm import exact_dedup, language, language_model, mixing, nearest, packing, passages, quality, simhash, token_counts
 from cardlake.llm.text import held_out, read
 from cardlake.sources.scratch import stored
 
@@ -77,3 +77,18 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors, by cosine, of every vector whose id is divisible by 50."""
     codes = nearest.index(read(spark, folder, "embeddings"))
     return nearest.search(codes, codes.where("id % 50 = 0"), k=5)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each text repeat a passage of 20 words from earlier on, and a digest of the rest."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    cleaned = documents.select("doc_id", passages.without_repeats(documents, size=20).alias("found"))
+    return cleaned.select("doc_id", "found.n_words", "found.n_removed", F.sha2("found.kept", 256).alias("kept_sha256"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely a language model finds each text; it learns from the documents that are not held out."""
+    documents = read(spark, folder, "documents").select("doc_id", "text", held_out("doc_id", 7).alias("held_out"))
+    model = language_model.learn(documents.where("not held_out"))
+    scored = documents.select("doc_id", "held_out", language_model.likelihood("text", model).alias("found"))
+    return scored.select("doc_id", "held_out", "found.*")
