@@ -91,17 +91,20 @@ def _deal(size: int, bits: int):
 def _repeats(bits: int):
     """Of one shard, all windows but the first occurrence of each, by bucket of their document."""
     def repeats(shard: pa.Table) -> pa.Table:
-        hashes, keys, starts = [], [], []
-        for row in zip(*(shard.column(c) for c in ("hashes", "keys", "counts", "steps"))):
-            h, k, n, s = (np.frombuffer(x.as_py(), t) for x, t in zip(row, ("<u8", "<i8", "<i4", "<i4")))
-            hashes.append(h)
-            keys.append(np.repeat(k, n))
-            starts.append(np.cumsum(s, dtype=np.int64).astype(np.uint32))
-        values, keys, starts = map(np.concatenate, (hashes, keys, starts))
-        order = np.argsort(values, kind="stable")
+        values = np.frombuffer(b"".join(shard.column("hashes").to_pylist()), "<u8")
+        order = np.argsort(values)
         same = values[order[1:]] == values[order[:-1]]
-        order = order[np.r_[False, same] | np.r_[same, False]]  # only windows that occur again
-        order = order[np.lexsort((starts[order], keys[order], values[order]))]
+        again = np.zeros(len(values), bool)  # windows that occur more than once; only for these is the rest unpacked
+        again[order[1:][same]] = again[order[:-1][same]] = True
+        del order, same
+        keys, starts, at = [], [], 0
+        for row in zip(*(shard.column(c) for c in ("keys", "counts", "steps"))):
+            k, n, s = (np.frombuffer(x.as_py(), t) for x, t in zip(row, ("<i8", "<i4", "<i4")))
+            own, at = again[at:at + len(s)], at + len(s)
+            keys.append(np.repeat(k, n)[own])
+            starts.append(np.cumsum(s, dtype=np.int64)[own].astype(np.uint32))
+        values, keys, starts = values[again], np.concatenate(keys), np.concatenate(starts)
+        order = np.lexsort((starts, keys, values))
         values, keys, starts = values[order], keys[order], starts[order]
         new = np.r_[True, values[1:] != values[:-1]] if len(values) else np.zeros(0, bool)
         first = np.flatnonzero(new)[np.cumsum(new) - 1] if len(values) else order
@@ -153,7 +156,7 @@ def without_repeats(documents: DataFrame, size: int = 20, key: str = "doc_id", t
     nameless = F.xxhash64(utf8(text)).bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
     name = F.coalesce(F.col(key).cast("long"), nameless)
     rows = documents.select(name.alias("key"), utf8(text).alias("text"))
-    bits = shard_bits(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    bits = shard_bits(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0, each=1 << 24)
     dealt = rows.mapInArrow(_deal(size, bits), "shard int, hashes binary, keys binary, counts binary, steps binary")
     later = dealt.groupBy("shard").applyInArrow(_repeats(bits), "bucket int, keys binary, starts binary")
     arrays = SharedArrays(f"{scratch_folder(documents.sparkSession)}/spans-{uuid.uuid4().hex}")
