@@ -11,6 +11,7 @@ rank among the pieces of their length.
 from __future__ import annotations
 
 import heapq
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -24,7 +25,7 @@ from cardlake.llm.text import byte_letters, utf8
 from cardlake.sources.scratch import stored
 
 _MARKS = b".,;:!?%&*#$()"  # a run of these at the end of a word is a piece of its own
-_WORDS_KEPT = 400_000  # words whose ids a worker remembers, about 60 MB
+_WORDS_KEPT = 1_000_000  # words whose ids a worker remembers, about 200 MB
 
 
 class _Ids(dict):
@@ -43,7 +44,7 @@ class _Ids(dict):
         if letters and len(letters) < len(word) and letters.isalpha():
             ids = self[letters] + self[word[len(letters):]]
         else:
-            ids = np.array(self.encode(word.decode()), "<u4").tobytes()
+            ids = array("I", self.encode(word.decode())).tobytes()
         if len(word) < 100:
             self[word] = ids
         return ids
@@ -51,7 +52,7 @@ class _Ids(dict):
     def encode(self, word: str) -> list[int]:
         low = word.lower()
         if low.isalpha() and max(low) < "\u0250":  # Latin letters are one piece: the library's model alone is four times as fast
-            return [t.id for t in self.model.tokenize(byte_letters(low))]
+            return [t.id for t in self.model.tokenize(low if low.isascii() else byte_letters(low))]
         return self.tokenizer.encode(word, add_special_tokens=False).ids
 
 
@@ -71,7 +72,9 @@ def token_ids(text: str, tokenizer: str, end: int) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ids, closing = _ids(tokenizer), np.array([end], "<u4").tobytes()
         for batch in batches:
-            yield pa.array([b"".join([*map(ids.__getitem__, x.as_py().split()), closing]) for x in batch], pa.binary())
+            # Capitals make new words of old ones; they only matter in the special tokens, which begin with "<".
+            texts = (x if b"<" in x else x.lower() for x in (x.as_py() for x in batch))
+            yield pa.array([b"".join([*map(ids.__getitem__, x.split()), closing]) for x in texts], pa.binary())
 
     return encode(utf8(text))
 
