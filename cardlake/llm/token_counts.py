@@ -11,9 +11,11 @@ text's counts are the running sum of its words' steps.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from itertools import accumulate
+from operator import sub
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +29,24 @@ from cardlake.llm.text import byte_letters
 _SPACE = "\t-\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 # How byte-level BPE cuts a text before it looks for tokens.
 _PIECE = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-# White space and the characters up to the next: no piece reaches from one such stretch into another.
-_STRETCH = regex.compile(rf"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-_KEPT = 300_000  # entries of each memory of a worker, about 60 MB
+# White space and what follows, up to the end of a run of letters: no piece reaches from one such stretch into another.
+_STRETCH = regex.compile(rf"[{_SPACE}]*+(?:\p{{L}}++|[^{_SPACE}\p{{L}}]++\p{{L}}*+)|[{_SPACE}]++")
+_KEPT = 700_000  # stretches, and pairs of tokens, that a worker remembers: about 250 MB
+
+
+class _Remembered(dict):
+    """A function's results for short strings; when there are too many, it starts anew."""
+
+    def __init__(self, function):
+        self.function = function
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.function(key)
+        if len(key) < 100:
+            if len(self) >= _KEPT:
+                self.clear()
+            self[key] = value
+        return value
 
 
 class PrefixCounter:
@@ -45,8 +62,7 @@ class PrefixCounter:
         self.vocabulary = frozenset(tokenizer.get_vocab(with_added_tokens=False))
         self.longest = max(map(len, self.vocabulary))
         self.pairs: dict[tuple[str, str], bool] = {}
-        self.pieces: dict[str, list[int]] = {}
-        self.stretches: dict[str, bytes] = {}
+        self.stretches = _Remembered(self.steps)
 
     def _stands(self, left: str, right: str) -> bool:
         """Whether the tokenizer leaves these two tokens as they are when they meet."""
@@ -60,9 +76,6 @@ class PrefixCounter:
 
     def _piece(self, piece: str) -> list[int]:
         """Tokens in the first 1, 2, ... characters of a piece."""
-        known = self.pieces.get(piece)
-        if known is not None:
-            return known
         letters = byte_letters(piece)
         last, counts, vocabulary = [""], [0], self.vocabulary
         for end in range(1, len(letters) + 1):
@@ -78,35 +91,24 @@ class PrefixCounter:
             counts = [counts[i] for i in accumulate((len(c.encode()) for c in piece), initial=0)]
         if len(piece) == 3 and _PIECE.fullmatch(piece[:2]) is None:  # 're, 've, 'll: cut off, they are a quote and a letter
             counts[2] = 2
-        if len(piece) < 100:
-            if len(self.pieces) >= _KEPT:
-                self.pieces.clear()
-            self.pieces[piece] = counts[1:]
         return counts[1:]
 
-    def _stretch(self, stretch: str) -> bytes:
+    def steps(self, stretch: str) -> bytes:
         """How much each character of a stretch adds to the count (less than nothing where tokens merge)."""
-        known = self.stretches.get(stretch)
-        if known is not None:
-            return known
-        counts, base = [], 0
-        for piece in _PIECE.findall(stretch):
-            own = self._piece(piece)
-            counts += [base + n for n in own] if base else own
-            base = counts[-1]
-        space = len(stretch) - len(stretch.lstrip())
-        if space > 1:  # a text that ends in white space has it in one piece
+        if stretch.isalpha() or stretch[0] == " " and stretch[1:].isalpha():
+            counts = self._piece(stretch)
+        else:
+            counts = []
+            for piece in _PIECE.findall(stretch):
+                base = counts[-1] if counts else 0
+                counts += [base + n for n in self._piece(piece)]
             run = regex.match(rf"[{_SPACE}]*", stretch)[0]
-            counts[:len(run)] = self._piece(run)
-        steps = np.diff(np.array(counts, "<i2"), prepend=np.int16(0)).astype("<i2").tobytes()
-        if len(stretch) < 100:
-            if len(self.stretches) >= _KEPT:
-                self.stretches.clear()
-            self.stretches[stretch] = steps
-        return steps
+            if len(run) > 1:  # a text that ends in white space has it in one piece
+                counts[:len(run)] = self._piece(run)
+        return array("h", map(sub, counts, [0, *counts])).tobytes()
 
     def _ordinary(self, text: str) -> np.ndarray:
-        return np.cumsum(np.frombuffer(b"".join(map(self._stretch, _STRETCH.findall(text))), "<i2"), dtype=np.int64)
+        return np.cumsum(np.frombuffer(b"".join(map(self.stretches.__getitem__, _STRETCH.findall(text))), "<i2"), dtype=np.int64)
 
     def counts(self, text: str) -> np.ndarray:
         """Tokens in the first 1, 2, ... characters of a text. A special token's text counts as one token."""
