@@ -11,6 +11,7 @@ text's counts are the running sum of its words' steps.
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections.abc import Iterator
 from functools import cache
@@ -29,8 +30,10 @@ from cardlake.llm.text import byte_letters
 _SPACE = "\t-\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 # How byte-level BPE cuts a text before it looks for tokens.
 _PIECE = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-# White space and what follows, up to the end of a run of letters: no piece reaches from one such stretch into another.
-_STRETCH = regex.compile(rf"[{_SPACE}]*+(?:\p{{L}}++|[^{_SPACE}\p{{L}}]++\p{{L}}*+)|[{_SPACE}]++")
+# White space and what follows, up to the end of a word or, if that cannot be told at a glance, of all marks
+# and letters: no piece reaches from one such stretch into another.
+_STRETCH = re.compile(rf"[{_SPACE}]*+(?:[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]++(?!\w)|[^{_SPACE}]++)|[{_SPACE}]++")
+_HEAD = 5  # letters at the start of a piece whose counts are remembered by themselves
 _KEPT = 700_000  # stretches, and pairs of tokens, that a worker remembers: about 250 MB
 
 
@@ -62,6 +65,7 @@ class PrefixCounter:
         self.vocabulary = frozenset(tokenizer.get_vocab(with_added_tokens=False))
         self.longest = max(map(len, self.vocabulary))
         self.pairs: dict[tuple[str, str], bool] = {}
+        self.heads: dict[str, tuple[list[str], list[int]]] = {}
         self.stretches = _Remembered(self.steps)
 
     def _stands(self, left: str, right: str) -> bool:
@@ -77,16 +81,19 @@ class PrefixCounter:
     def _piece(self, piece: str) -> list[int]:
         """Tokens in the first 1, 2, ... characters of a piece."""
         letters = byte_letters(piece)
-        last, counts, vocabulary = [""], [0], self.vocabulary
-        for end in range(1, len(letters) + 1):
-            for start in range(max(0, end - self.longest), end):
+        last, counts = self.heads.get(letters[:_HEAD], ([""], [0]))
+        last, counts, vocabulary, stands = last[:], counts[:], self.vocabulary, self.pairs.get
+        for end in range(len(last), len(letters) + 1):
+            for start in range(end - self.longest if end > self.longest else 0, end):
                 token = letters[start:end]
-                if token in vocabulary and self._stands(last[start], token):
+                if token in vocabulary and (stands((last[start], token)) or self._stands(last[start], token)):
                     last.append(token)
                     counts.append(counts[start] + 1)
                     break
             else:
                 raise ValueError(f"no token ends {letters[:end]!r}")
+            if end == _HEAD and len(self.heads) < _KEPT:
+                self.heads[letters[:end]] = last[:], counts[:]
         if len(letters) > len(piece):
             counts = [counts[i] for i in accumulate((len(c.encode()) for c in piece), initial=0)]
         if len(piece) == 3 and _PIECE.fullmatch(piece[:2]) is None:  # 're, 've, 'll: cut off, they are a quote and a letter
