@@ -90,16 +90,16 @@ def learn(documents: DataFrame, key: str = "doc_id", text: str = "text", languag
     """
     rows = documents.select(F.col(key).alias("key"), F.col(language).alias("language"), F.col(text).alias("text")).where(
         "language is not null and text is not null")
-    totals = rows.groupBy("language").agg(F.count(F.lit(1)).alias("documents"))
+    per_language = {r.language: r["count"] for r in rows.groupBy("language").count().collect()}
     share = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) / float(1 << 30)
-    chosen = rows.join(totals, "language").where(share * F.col("documents") < sample)
+    large = F.create_map(*[F.lit(x) for name, n in per_language.items() if n > sample for x in (name, sample / n)])
+    chosen = rows.where(share < F.coalesce(large[F.col("language")], F.lit(1.0))) if max(per_language.values(), default=0) > sample else rows
     counts = chosen.select("language", "text").mapInArrow(_count, "language string, hash int, n long")
     found = counts.groupBy("language", "hash").agg(F.sum("n").alias("n")).toArrow()
     languages = sorted(set(found.column("language").to_pylist()))
     table = np.full((1 << _HASH_BITS, len(languages)), _SMOOTHING)
     columns = {name: i for i, name in enumerate(languages)}
     table[found.column("hash").to_numpy(), [columns[x] for x in found.column("language").to_pylist()]] += found.column("n").to_numpy()
-    per_language = {r.language: r.documents for r in totals.collect()}
     prior = np.array([per_language[x] for x in languages], float)
     return LanguageModel(languages, np.log(table / table.sum(axis=0, keepdims=True)).astype(np.float32), np.log(prior / prior.sum()))
 
