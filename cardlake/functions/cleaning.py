@@ -124,8 +124,9 @@ def split_id_list(c: ColumnOrName) -> Column:
 
 
 def number_or_null(c: ColumnOrName) -> Column:
-    """Trimmed text as a double, else NULL."""
-    return trim_ws(c).try_cast("double")
+    """Trimmed text as a double, else NULL (also for texts like ``12d``, which a cast alone would accept)."""
+    text = trim_ws(c)
+    return F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), text.try_cast("double"))
 
 
 def clean_currency(c: ColumnOrName, decimal_type: str = "decimal(12,2)") -> Column:

@@ -12,9 +12,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest list of literal rows shipped to every task with a change.
-MAX_BROADCAST_LITERAL_ROWS = 100_000
-
 
 def _holds(condition: Column) -> Column:
     """True only where the condition is true; a NULL condition does not hold."""
@@ -53,8 +50,6 @@ def update_from_pairs(df: DataFrame, key: str, column: str, pairs: Sequence[tupl
     field = df.schema[column]
     changes = spark.createDataFrame(list(pairs), f"{key} string, _new string") \
         .withColumn("_new", F.col("_new").cast(field.dataType)).withColumn("_hit", F.lit(True))
-    if len(pairs) <= MAX_BROADCAST_LITERAL_ROWS:
-        changes = F.broadcast(changes)
     joined = df.join(changes, key, "left")
     return joined.select(*[
         F.when(F.col("_hit"), F.col("_new")).otherwise(F.col(c)).alias(c) if c == column else F.col(c)

@@ -80,8 +80,8 @@ def check_nulls(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
 
 def check_time_range(df: DataFrame, ts: str, as_of, days: int = 50) -> DataFrame:
     """Rows before as_of minus days, after as_of, and in between."""
-    lo = F.lit(as_of).cast("timestamp_ntz") - F.make_dt_interval(F.lit(days))
-    hi = F.lit(as_of).cast("timestamp_ntz")
+    hi = F.lit(str(as_of)).cast("timestamp_ntz")  # as text: a datetime literal would be read in this machine's time zone
+    lo = hi - F.make_dt_interval(F.lit(days))
     c = F.col(ts)
     return df.agg(
         F.count(F.lit(1)).alias("rows_total"),

@@ -11,15 +11,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# HLL sketch size: 2**14 registers gives a relative standard error near 0.8%,
-# and small sets are kept exactly as lists of hashes until they grow.
-HLL_LG_K = 14
+# The estimate's relative standard deviation, and the count up to which it is exact.
+DISTINCT_ERROR, EXACT_UP_TO = 0.01, 500
 
 
-def approx_distinct(c: str | Column, lg_k: int = HLL_LG_K) -> Column:
-    """Estimated number of distinct non-NULL values (HLL sketch; exact for small sets)."""
+def approx_distinct(c: str | Column, error: float = DISTINCT_ERROR) -> Column:
+    """Estimated number of distinct non-NULL values, the same however rows are spread over partitions.
+
+    A sketch lists small sets' hashes, so it counts them exactly; once it is
+    full, its estimate depends on the order of merging. Larger sets therefore
+    take theirs from registers that merge by their maximum.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+    few = F.round(F.hll_sketch_estimate(F.hll_sketch_agg(col, 14)))
+    return F.when(few <= EXACT_UP_TO, few).otherwise(F.approx_count_distinct(col, error)).cast("double")
 
 
 def approx_quantiles(c: str | Column, qs: Sequence[float], accuracy: int = 10_000) -> Column:

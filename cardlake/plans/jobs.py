@@ -22,12 +22,12 @@ from cardlake.plans import aggregates, layers, maintenance, reports, star
 from cardlake.plans.warehouse import Warehouse
 from cardlake.schemas import DECLARED_LENGTHS, RAW_TABLES
 from cardlake.session import checkpoint_root
-from cardlake.sources.tables import publish_view, read_partitions_from, read_table, write_table
+from cardlake.sources.tables import file_state, publish_view, read_partitions_from, read_table, write_table
 
 AS_OF_DATE = dt.date(2024, 12, 31)
 AS_OF_TIME = dt.datetime(2025, 1, 1, 0, 0, 0)
 
-_WAREHOUSES: dict[tuple[str, str], Warehouse] = {}
+_WAREHOUSES: dict[tuple[str, str], tuple[list, Warehouse]] = {}
 
 
 def _slug(path: str) -> str:
@@ -35,12 +35,17 @@ def _slug(path: str) -> str:
 
 
 def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The shared warehouse of ``source_dir`` for this process."""
+    """The shared warehouse of ``source_dir`` for this process.
+
+    When the export has changed since, a new warehouse takes its place, so
+    every table built from it is built again. DataFrames over the old tables
+    stay readable.
+    """
     root = checkpoint_root(spark)
-    key = (root, source_dir)
-    if key not in _WAREHOUSES:
-        _WAREHOUSES[key] = Warehouse(spark, source_dir, f"{root}/warehouse/{_slug(source_dir)}-{uuid.uuid4().hex[:8]}")
-    return _WAREHOUSES[key]
+    key, state = (root, source_dir), [file_state(spark, f"{source_dir}/{table}.parquet") for table in RAW_TABLES]
+    if key not in _WAREHOUSES or _WAREHOUSES[key][0] != state:
+        _WAREHOUSES[key] = state, Warehouse(spark, source_dir, f"{root}/warehouse/{_slug(source_dir)}-{uuid.uuid4().hex[:8]}")
+    return _WAREHOUSES[key][1]
 
 
 def private_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -296,7 +301,8 @@ def company_capacity(spark: SparkSession, source_dir: str, at_least: int = 400)
 
 
 def marketing_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return publish_view(reports.marketing_summary(*_fact_and_companies(spark, source_dir)), "marketing_summary")
+    view = publish_view(reports.marketing_summary(*_fact_and_companies(spark, source_dir)), "marketing_summary")
+    return view.orderBy(F.col("avg_amount").desc(), "company_id")
 
 
 def card_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -395,26 +401,38 @@ def reconcile_baskets(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- table changes
 
 def archive_transactions(spark: SparkSession, source_dir: str, before: dt.datetime = dt.datetime(2016, 1, 1)) -> DataFrame:
-    wh = private_warehouse(spark, source_dir)
+    """Move transactions before a time from the fact to the archive, which is returned."""
+    return archive_in(private_warehouse(spark, source_dir), before)
+
+
+def archive_in(wh: Warehouse, before: dt.datetime) -> DataFrame:
+    """The same in a given warehouse, whose fact afterwards holds the other rows only."""
     wh.ensure("star/fact_transactions")
-    return maintenance.archive_transactions(
-        spark, wh.path("star/fact_transactions"), wh.path("star/transactions_backup"),
-        wh.path("star/fact_transactions_next"), F.col("transaction_ts") < F.lit(before))
+    rest = wh.path(f"star/fact_transactions_{uuid.uuid4().hex[:8]}")
+    archive = maintenance.archive_transactions(
+        wh.spark, wh.path("star/fact_transactions"), wh.path("star/transactions_backup"),
+        rest, F.col("transaction_ts") < F.lit(str(before)).cast("timestamp_ntz"))
+    wh.replace("star/fact_transactions", rest)
+    return archive
+
+
+def replace_cards(wh: Warehouse, cards: DataFrame) -> DataFrame:
+    """Write ``cards`` as the warehouse's new card dimension."""
+    target = wh.path(f"star/dim_cards_{uuid.uuid4().hex[:8]}")
+    write_table(cards, target)
+    wh.replace("star/dim_cards", target)
+    return wh.table("star/dim_cards")
 
 
 def update_card_iban(spark: SparkSession, source_dir: str,
                      pairs: tuple[tuple[str, str], ...] = (("CcU-1000", "ZZ00123456789012345678"),)) -> DataFrame:
     wh = private_warehouse(spark, source_dir)
-    target = wh.path("star/dim_cards_next")
-    write_table(maintenance.update_card_iban(wh.table("star/dim_cards"), pairs), target)
-    return read_table(spark, target)
+    return replace_cards(wh, maintenance.update_card_iban(wh.table("star/dim_cards"), pairs))
 
 
 def drop_card_number(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = private_warehouse(spark, source_dir)
-    target = wh.path("star/dim_cards_next")
-    write_table(maintenance.drop_card_number(wh.table("star/dim_cards")), target)
-    return read_table(spark, target)
+    return replace_cards(wh, maintenance.drop_card_number(wh.table("star/dim_cards")))
 
 
 def insert_transaction_with_stubs(spark: SparkSession, source_dir: str, as_of: dt.datetime = AS_OF_TIME) -> DataFrame:

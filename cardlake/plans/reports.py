@@ -49,7 +49,7 @@ def _dates(values: Sequence[str | dt.date]) -> list[dt.date]:
 # ---------------------------------------------------------------- star-schema reports
 
 def selling_countries(fact: DataFrame, companies: DataFrame) -> DataFrame:
-    sellers = accepted(fact).select("company_id")
+    sellers = accepted(fact).select("company_id").distinct()  # so that the shuffle carries a row for each company, not each sale
     return companies.join(sellers, "company_id", "left_semi").select("country").distinct()
 
 
@@ -85,12 +85,12 @@ def companies_above_average(fact: DataFrame, companies: DataFrame) -> DataFrame:
     acc = accepted(fact)
     stats = acc.agg(F.sum(unscaled(F.col("amount"))).alias("s"), F.count(F.lit(1)).alias("n"))
     total, n = stats.select("s").scalar(), stats.select("n").scalar()
-    above = acc.where(unscaled(F.col("amount")).cast("decimal(38,0)") * n > total).select("company_id")
+    above = acc.where(unscaled(F.col("amount")).cast("decimal(38,0)") * n > total).select("company_id").distinct()
     return companies.join(above, "company_id", "left_semi").select("company_name").distinct()
 
 
 def companies_without_transactions(fact: DataFrame, companies: DataFrame) -> DataFrame:
-    return companies.join(fact.select("company_id"), "company_id", "left_anti").select("company_name").distinct()
+    return companies.join(fact.select("company_id").distinct(), "company_id", "left_anti").select("company_name").distinct()
 
 
 def heavy_users(fact: DataFrame, users: DataFrame, more_than: int = 80) -> DataFrame:

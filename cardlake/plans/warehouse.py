@@ -51,6 +51,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.fmt = fmt
         self._built: set[str] = set()
+        self._replaced: dict[str, str] = {}
         self._frames: dict[str, DataFrame] = {}
 
     def raw(self, table: str) -> DataFrame:
@@ -58,7 +59,13 @@ class Warehouse:
         return load_export(self.spark, self.source_dir, table, self.fmt)
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """Where the table's current state lies."""
+        return self._replaced.get(name, f"{self.root}/{name}")
+
+    def replace(self, name: str, path: str) -> None:
+        """Make a completely written ``path`` the table's current state; the old files stay readable."""
+        self._replaced[name] = path
+        self.mark_built(name)
 
     def ensure(self, name: str) -> None:
         if name not in self._built:
@@ -76,6 +83,7 @@ class Warehouse:
         return name in self._built
 
     def rebuild(self, name: str) -> None:
+        self._replaced.pop(name, None)
         self._built.discard(name)
         self._frames.pop(name, None)
         self.ensure(name)

@@ -129,3 +129,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(p))
+
+
+def file_state(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Bytes, files and time of the last change of a file or folder (zeros if there is none); differs after a rewrite."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return 0, 0, 0
+    held = fs.getContentSummary(p)
+    return held.getLength(), held.getFileCount(), fs.getFileStatus(p).getModificationTime()

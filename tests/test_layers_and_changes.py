@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from cardlake.operators import quality
-from cardlake.plans import aggregates, layers, maintenance, reports
+from cardlake.operators.sketches import approx_distinct
+from cardlake.plans import aggregates, jobs, layers, maintenance, reports
 from cardlake.plans.analytics import approx_amount_quantiles, approx_distinct_cards_per_company, shared_iban_groups
 from cardlake.plans.warehouse import Warehouse
 from cardlake.schemas import RAW_SCHEMAS
 from cardlake.sources.exports import SchemaMismatch, csv_load, load_export, parquet_load
 from cardlake.sources.tables import read_table, write_table
+from cardlake.streaming import jobs as streams
 from cardlake.streaming.jobs import merge_batches, raw_transaction_stream, run_silver_stream
 from cardlake.streaming.state import SilverStore
 
@@ -181,10 +184,44 @@ def test_merge_and_stream_restart(spark, data_root, scratch):
         os.link(f, os.path.join(flat, f"part-{i:03d}.parquet"))
     stream_store = SilverStore(spark, os.path.join(scratch, "stream"), id_buckets=8, card_buckets=8)
     checkpoint = os.path.join(scratch, "ckpt")
-    run_silver_stream(spark, raw_transaction_stream(spark, flat, "*.parquet", files_per_batch=1), stream_store, checkpoint,
+    run_silver_stream(spark, raw_transaction_stream(spark, flat, files_per_batch=1), stream_store, checkpoint,
                       live=("daily_sales",))
-    run_silver_stream(spark, raw_transaction_stream(spark, flat, "*.parquet", files_per_batch=1), stream_store, checkpoint,
+    run_silver_stream(spark, raw_transaction_stream(spark, flat, files_per_batch=1), stream_store, checkpoint,
                       live=("daily_sales",))
     streamed = stream_store.silver()
     assert streamed.exceptAll(expected).count() == 0 and expected.exceptAll(streamed).count() == 0
     assert stream_store.daily_sales().exceptAll(reports.daily_sales(gold)).count() == 0
+
+
+def test_streams_and_refreshed_tables_follow_an_export_in_several_files(spark, data_root, scratch):
+    """A folder of part files is read like one file, and a changed export changes every table built from it."""
+    export = os.path.join(scratch, "export")
+    shutil.copytree(f"{data_root}/sf0.001", export, ignore=lambda _, names: [n for n in names if n == "transactions_raw.parquet"])
+    raw = spark.read.parquet(f"{data_root}/sf0.001/transactions_raw.parquet")
+    raw.repartition(3).write.parquet(f"{export}/transactions_raw.parquet")
+    before = jobs.silver_transactions(spark, export)
+    rows = before.count()
+    assert streams.transactions_stream_ingest(spark, export).exceptAll(before).count() == 0
+    assert streams.transactions_stream_ingest(spark, export).count() == rows > 100
+    raw.limit(100).write.mode("append").parquet(f"{export}/transactions_raw.parquet")  # repeats of earlier rows
+    raw.limit(50).withColumn("id", F.concat(F.lit("NEW-"), "id")).write.mode("append").parquet(f"{export}/transactions_raw.parquet")
+    assert rows < jobs.silver_transactions(spark, export).count() <= rows + 50
+    assert before.count() == rows
+
+
+def test_distinct_estimates_do_not_depend_on_partitions(spark):
+    rows = spark.range(30_300).select(F.when(F.col("id") < 300, "few").otherwise("many").alias("k"), F.col("id").cast("string").alias("v"))
+    found = [{r.k: r.n for r in rows.repartition(n).groupBy("k").agg(approx_distinct("v").alias("n")).collect()} for n in (1, 3, 8)]
+    assert found[0] == found[1] == found[2] and found[0]["few"] == 300 and abs(found[0]["many"] - 30_000) < 1_500
+
+
+def test_changed_tables_take_the_place_of_the_old_ones(spark, data_root, scratch):
+    own = Warehouse(spark, f"{data_root}/sf0.001", scratch)
+    rows = own.table("star/fact_transactions").count()
+    for _ in range(2):
+        archive = jobs.archive_in(own, dt.datetime(2016, 1, 1))
+        fact = own.table("star/fact_transactions")
+        assert archive.count() + fact.count() == rows and archive.count() > 0
+        assert fact.join(archive, "transaction_id").isEmpty()
+    jobs.replace_cards(own, maintenance.drop_card_number(own.table("star/dim_cards")))
+    assert "pan" not in own.table("star/dim_cards").columns
