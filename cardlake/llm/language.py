@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from cardlake.llm.text import slices
+
 UNKNOWN = "und"
 _HASH_BITS = 15
 _FACTORS = (np.uint32(2654435761), np.uint32(2246822519), np.uint32(3266489917))
@@ -130,7 +132,7 @@ def identify(spark: SparkSession, text: str, model: LanguageModel) -> Column:
 
     @arrow_udf("struct<language:string,score:double>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in slices(batches):
             names, scores = _score(batch.to_pylist(), shared.value)
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["language", "score"])
 

@@ -21,11 +21,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from cardlake.llm.text import byte_letters, utf8
+from cardlake.llm.text import byte_letters, slices, utf8
 from cardlake.sources.scratch import stored
 
 _MARKS = b".,;:!?%&*#$()"  # a run of these at the end of a word is a piece of its own
-_WORDS_KEPT = 1_000_000  # words whose ids a worker remembers, about 200 MB
+_WORDS_KEPT = 700_000  # words whose ids a worker remembers, about 120 MB
 
 
 class _Ids(dict):
@@ -71,7 +71,7 @@ def token_ids(text: str, tokenizer: str, end: int) -> Column:
     @arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ids, closing = _ids(tokenizer), np.array([end], "<u4").tobytes()
-        for batch in batches:
+        for batch in slices(batches):
             # Capitals make new words of old ones; they only matter in the special tokens, which begin with "<".
             texts = (x if b"<" in x else x.lower() for x in (x.as_py() for x in batch))
             yield pa.array([b"".join([*map(ids.__getitem__, x.split()), closing]) for x in texts], pa.binary())

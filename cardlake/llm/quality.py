@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from cardlake.llm.text import utf8
+from cardlake.llm.text import slices, utf8
 
 _BINS, _DEPTH, _TREES, _RATE, _RIDGE = 64, 4, 60, 0.2, 1.0
 _KINDS = np.full(256, 4, np.uint8)  # of a byte: lower case, upper case, digit, space, other mark, part of a longer character
@@ -60,7 +60,7 @@ def text_statistics(text: str) -> Column:
     """``statistics`` of a text column as an array of floats; NULL counts as empty."""
     @arrow_udf("array<float>")
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in slices(batches):
             yield pa.array([np.array(statistics(x.as_py()), np.float32) for x in batch], pa.list_(pa.float32()))
 
     return measure(utf8(text))

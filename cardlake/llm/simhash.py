@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from cardlake.llm.text import utf8
+from cardlake.llm.text import slices, utf8
 from cardlake.operators.components import connected_components
 from cardlake.sources.scratch import stored
 
@@ -54,7 +54,7 @@ def fingerprint(text: str, size: int) -> Column:
     """SimHash of a text column over shingles of ``size`` words, A-Z in lower case."""
     @arrow_udf("long")
     def prints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in slices(batches):
             yield pa.array([simhash(x.as_py(), size) for x in batch], pa.int64())
 
     return prints(utf8(text))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,13 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
+def slices(batches: Iterator[pa.Array], rows: int = 1000) -> Iterator[pa.Array]:
+    """The same values in smaller batches, so that a worker holds the results of a few texts at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def utf8(text: str) -> Column:
     """The bytes of a text column; NULL counts as an empty text."""
     return F.coalesce(F.col(text), F.lit("")).cast("binary")

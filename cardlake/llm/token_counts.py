@@ -25,7 +25,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from cardlake.llm.text import byte_letters
+from cardlake.llm.text import byte_letters, slices
 
 _SPACE = "\t-\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 # How byte-level BPE cuts a text before it looks for tokens.
@@ -149,7 +149,7 @@ def count_tokens(text: str, tokenizer: str, budget: int, prefixes: bool = False)
     @arrow_udf(f"struct<{fields}>")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = _counter(tokenizer)
-        for batch in batches:
+        for batch in slices(batches):
             tokens, fitting, stored = [], [], []
             for x in batch:
                 counts = counter.counts(x.as_py())
