@@ -29,3 +29,10 @@ def date_parts(day: Column) -> dict[str, Column]:
 def midnight(day: Column) -> Column:
     """Midnight of a date as TIMESTAMP_NTZ."""
     return day.cast("timestamp_ntz")
+
+
+def epoch_micros(ts: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a TIMESTAMP_NTZ, whatever the session's time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    minutes = F.unix_date(F.to_date(ts)).cast("bigint") * 1440 + F.hour(ts) * 60 + F.minute(ts)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")

@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.operators import quality
-from cardlake.plans import aggregates, layers, maintenance, reports, star
+from cardlake.plans import aggregates, card_use, catalog, layers, maintenance, reports, sales_insight, star, users
 from cardlake.plans.warehouse import Warehouse
-from cardlake.schemas import DECLARED_LENGTHS, RAW_TABLES
-from cardlake.session import checkpoint_root
+from cardlake.schemas import DECLARED_LENGTHS, RAW_TABLES, RECEIPT_SCHEMA
+from cardlake.session import checkpoint_root, lasting_root
+from cardlake.sources.exports import parquet_load
 from cardlake.sources.tables import file_state, publish_view, read_partitions_from, read_table, write_table
 
 AS_OF_DATE = dt.date(2024, 12, 31)
@@ -218,6 +219,36 @@ def raw_band_on_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.raw_band_on_dates(wh.raw("transactions_raw"), wh.raw("companies_raw"))
 
 
+def company_weekly_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales_insight.company_weekly_cohorts(warehouse(spark, source_dir).table("gold/transactions"))
+
+
+def product_basket_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = warehouse(spark, source_dir)
+    return sales_insight.product_basket_pairs(wh.table("gold/transactions"), wh.table("silver/products"))
+
+
+def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    receipts = parquet_load(spark, f"{source_dir}/transaction_receipts.parquet", RECEIPT_SCHEMA)
+    return sales_insight.late_arrival_report(warehouse(spark, source_dir).table("gold/transactions"), receipts)
+
+
+def daily_sales_forecast(spark: SparkSession, source_dir: str, days: int = 30) -> DataFrame:
+    return sales_insight.daily_sales_forecast(_stored_daily(spark, source_dir), days)
+
+
+def impossible_travel(spark: SparkSession, source_dir: str, max_kmh: float = 900) -> DataFrame:
+    return card_use.impossible_travel(warehouse(spark, source_dir).table("gold/transactions"), max_kmh)
+
+
+def decline_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    return card_use.decline_features(warehouse(spark, source_dir).table("gold/transactions"))
+
+
+def classify_users_by_pattern(spark: SparkSession, source_dir: str) -> DataFrame:
+    return users.classify_users(warehouse(spark, source_dir).table("silver/users"))
+
+
 # ---------------------------------------------------------------- star schema
 
 def _star(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -326,6 +357,14 @@ def active_card_count(spark: SparkSession, source_dir: str, n: int = 3) -> DataF
     return reports.active_card_count(_card_status_table(spark, source_dir, n))
 
 
+def card_churn_risk(spark: SparkSession, source_dir: str, n: int = 3) -> DataFrame:
+    return card_use.card_churn_risk(_star(spark, source_dir, "fact_transactions"), n)
+
+
+def expired_card_use(spark: SparkSession, source_dir: str) -> DataFrame:
+    return card_use.expired_card_use(_star(spark, source_dir, "fact_transactions"), _star(spark, source_dir, "dim_cards"))
+
+
 def monthly_country_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     fact, companies = _fact_and_companies(spark, source_dir)
     return reports.monthly_country_revenue(fact, companies, _star(spark, source_dir, "dim_date"))
@@ -450,6 +489,21 @@ def insert_transaction_with_stubs(spark: SparkSession, source_dir: str, as_of: d
     return read_table(spark, target)
 
 
+def retype_birth_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    return users.retype_birth_date(private_warehouse(spark, source_dir))
+
+
+def erase_users(spark: SparkSession, source_dir: str, ids: tuple[str, ...] = ("1", "2", "3")) -> DataFrame:
+    return users.erase_users(private_warehouse(spark, source_dir), ids)
+
+
+def publish_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the source's tables and views under lasting names; each name with the rows read back through it."""
+    root = f"{lasting_root(spark)}/catalog/{_slug(source_dir)}"
+    catalog.publish(warehouse(spark, source_dir), root)
+    return catalog.row_counts(spark, root)
+
+
 # ---------------------------------------------------------------- analytics
 
 def approx_distinct_cards_per_company(spark: SparkSession, source_dir: str) -> DataFrame:

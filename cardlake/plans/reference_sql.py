@@ -591,7 +591,103 @@ SELECT business_id, date_trunc('hour', transaction_ts) AS window_start,
        CAST(coalesce(sum(CASE WHEN declined = false THEN amount END), 0) AS DECIMAL(38,2)) AS revenue
 FROM silver WHERE business_id IS NOT NULL GROUP BY business_id, date_trunc('hour', transaction_ts)""")
 
+CARD_CHURN_RISK_SQL = _with("""
+, h AS (SELECT card_id, coalesce(declined, false) AS d,
+               row_number() OVER (PARTITION BY card_id ORDER BY transaction_ts DESC, transaction_id DESC) AS recency
+        FROM fact WHERE card_id IS NOT NULL),
+r AS (SELECT card_id, count(*) AS attempts, count(*) FILTER (d) AS declined, count(*) FILTER (recency <= 3) AS m,
+             count(*) FILTER (d AND recency <= 3) AS md FROM h GROUP BY card_id)
+SELECT card_id, attempts, md / m AS recent_rate, declined / attempts AS long_run_rate FROM r
+WHERE md * attempts > declined * m""")
+
+CLASSIFY_USERS_BY_PATTERN_SQL = _with("""
+SELECT user_id, origin, country,
+       CASE WHEN contains(lower(country), 'united states') OR contains(lower(country), 'canada') THEN 'America'
+            ELSE 'Europe' END AS continent
+FROM users""")
+
+COMPANY_WEEKLY_COHORTS_SQL = _with("""
+, s AS (SELECT business_id, CAST(date_trunc('week', transaction_date) AS DATE) AS week, amount FROM gold WHERE declined = false),
+f AS (SELECT business_id, min(week) AS cohort_week FROM s GROUP BY business_id),
+n AS (SELECT cohort_week, count(*) AS cohort_companies FROM f GROUP BY cohort_week)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS week_number, any_value(cohort_companies) AS cohort_companies,
+       count(DISTINCT business_id) AS active_companies, CAST(sum(amount) AS DECIMAL(38,2)) AS revenue
+FROM s JOIN f USING (business_id) JOIN n USING (cohort_week) GROUP BY cohort_week, week""")
+
+DECLINE_FEATURES_SQL = _with("""
+, t AS (SELECT * FROM gold WHERE card_id IS NOT NULL)
+SELECT a.transaction_id, a.card_id, any_value(a.declined) AS declined,
+       count(*) FILTER (b.transaction_ts >= a.transaction_ts - INTERVAL 720 HOUR) AS attempts_30d,
+       count(*) FILTER (b.declined AND b.transaction_ts >= a.transaction_ts - INTERVAL 720 HOUR) AS declines_30d,
+       min(epoch_us(a.transaction_ts) - epoch_us(b.transaction_ts)) / 3.6e9 AS hours_since_last,
+       CAST(sum(b.amount) FILTER (b.declined = false) AS DOUBLE) / nullif(count(*) FILTER (b.declined = false), 0) AS usual_amount,
+       count(*) FILTER (b.business_id = a.business_id) = 0 AS new_company
+FROM t a LEFT JOIN t b ON a.card_id = b.card_id AND b.transaction_ts < a.transaction_ts
+GROUP BY a.transaction_id, a.card_id""")
+
+ERASE_USERS_SQL = rf"""
+WITH gone_cards AS (SELECT {_tw('id')} AS k FROM credit_cards_raw WHERE {_tw('user_id')} IN ('1', '2', '3')),
+rows_and_deleted AS (
+  SELECT 'american_users' AS table_name, {_tw('id')} IN ('1', '2', '3') AS deleted FROM american_users
+  UNION ALL SELECT 'european_users', {_tw('id')} IN ('1', '2', '3') FROM european_users
+  UNION ALL SELECT 'credit_cards_raw', {_tw('user_id')} IN ('1', '2', '3') FROM credit_cards_raw
+  UNION ALL SELECT 'transactions_raw', coalesce({_tw('user_id')} IN ('1', '2', '3'), false)
+                   OR coalesce({_tw('card_id')} IN (SELECT k FROM gone_cards WHERE k IS NOT NULL), false) FROM transactions_raw)
+SELECT table_name, count(*) AS rows_before, count(*) FILTER (deleted) AS rows_deleted,
+       count(*) - count(*) FILTER (deleted) AS rows_left
+FROM rows_and_deleted GROUP BY table_name
+"""
+
+EXPIRED_CARD_USE_SQL = _with("""
+SELECT f.card_id, d.expiring_date, count(*) AS payments, CAST(sum(f.amount) AS DECIMAL(38,2)) AS amount,
+       max(CAST(f.transaction_ts AS DATE)) AS last_use
+FROM fact f JOIN dim_cards d ON d.card_id = f.card_id
+WHERE f.declined = false AND CAST(f.transaction_ts AS DATE) > d.expiring_date GROUP BY f.card_id, d.expiring_date""")
+
+IMPOSSIBLE_TRAVEL_SQL = _with("""
+, p AS (SELECT card_id, transaction_id, lat, longitude, epoch_us(transaction_ts) AS used_at,
+               lag(transaction_id) OVER w AS previous_id, lag(lat) OVER w AS plat, lag(longitude) OVER w AS plon,
+               lag(epoch_us(transaction_ts)) OVER w AS previous_at
+        FROM gold WHERE card_id IS NOT NULL AND lat BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+        WINDOW w AS (PARTITION BY card_id ORDER BY transaction_ts, transaction_id)),
+d AS (SELECT card_id, transaction_id, previous_id,
+             12742 * asin(sqrt(least(1, sin(radians(lat - plat) / 2) ** 2
+               + cos(radians(lat)) * cos(radians(plat)) * sin(radians(longitude - plon) / 2) ** 2))) AS distance_km,
+             (used_at - previous_at) / 3.6e9 AS hours
+      FROM p WHERE previous_id IS NOT NULL)
+SELECT * FROM d WHERE distance_km > 900 * hours""")
+
+LATE_ARRIVAL_REPORT_SQL = _with(f"""
+, r AS (SELECT transaction_id, CAST(min({_ts('received_at')}) AS DATE) AS arrived FROM transaction_receipts GROUP BY transaction_id),
+c AS (SELECT business_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month, count(*) AS transactions,
+             count(arrived) AS received, count(*) FILTER (arrived > transaction_date) AS late
+      FROM gold LEFT JOIN r USING (transaction_id) GROUP BY ALL)
+SELECT *, late / nullif(received, 0) AS late_share FROM c""")
+
+PRODUCT_BASKET_PAIRS_SQL = _with("""
+, b AS (SELECT DISTINCT transaction_id, product_sku FROM lines)
+SELECT x.product_sku AS product_a, y.product_sku AS product_b, count(*) AS baskets
+FROM b x JOIN b y ON x.transaction_id = y.transaction_id AND x.product_sku < y.product_sku GROUP BY ALL""")
+
+RETYPE_BIRTH_DATE_SQL = _with(r"""
+SELECT user_id, name, surname, phone, email,
+       CASE WHEN regexp_full_match(birth_date, '[A-Za-z]{3} \d{1,2}, \d{4}')
+            THEN CAST(try_strptime(birth_date, '%b %-d, %Y') AS DATE) END AS birth_date,
+       country, city, postal_code, address, origin
+FROM users""")
+
+
 ORACLES = {
+    "card_churn_risk": CARD_CHURN_RISK_SQL,
+    "classify_users_by_pattern": CLASSIFY_USERS_BY_PATTERN_SQL,
+    "company_weekly_cohorts": COMPANY_WEEKLY_COHORTS_SQL,
+    "decline_features": DECLINE_FEATURES_SQL,
+    "erase_users": ERASE_USERS_SQL,
+    "expired_card_use": EXPIRED_CARD_USE_SQL,
+    "impossible_travel": IMPOSSIBLE_TRAVEL_SQL,
+    "late_arrival_report": LATE_ARRIVAL_REPORT_SQL,
+    "product_basket_pairs": PRODUCT_BASKET_PAIRS_SQL,
+    "retype_birth_date": RETYPE_BIRTH_DATE_SQL,
     "bronze_load": BRONZE_LOAD_SQL,
     "silver_transactions": SILVER_TRANSACTIONS_SQL,
     "transactions_quarantine": TRANSACTIONS_QUARANTINE_SQL,

@@ -29,7 +29,8 @@ def _run_step(wh: Warehouse, step: str) -> None:
     if step == "bronze_load":
         layers.bronze_load(wh)
     elif step == "silver_transactions":
-        layers.write_silver_transactions(wh, read_table(spark, wh.path("bronze/transactions_raw")))
+        bronze = read_table(spark, wh.path("bronze/transactions_raw"))
+        wh.rebuild("silver/transactions", lambda w: layers.write_silver_transactions(w, bronze))
     elif step == "silver_products":
         wh.rebuild("silver/products")
     elif step == "silver_users":

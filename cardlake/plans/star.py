@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,27 +89,36 @@ def dim_date(fact: DataFrame) -> DataFrame:
 STAR_TABLES = ("dim_companies", "dim_users", "dim_cards", "dim_date", "fact_transactions")
 
 
-@builds(*(f"star/{t}" for t in STAR_TABLES))
-def write_star_schema(wh: Warehouse) -> None:
-    """Write the five star tables. The fact is built from the staged (classified)
-    raw rows, which are kept only while the fact is written."""
+@builds("star/dim_companies")
+def write_dim_companies(wh: Warehouse) -> None:
     write_table(dim_companies(wh.raw("companies_raw")), wh.path("star/dim_companies"))
+
+
+@builds("star/dim_users")
+def write_dim_users(wh: Warehouse) -> None:
     write_table(dim_users(wh.raw("american_users"), wh.raw("european_users")), wh.path("star/dim_users"))
+
+
+@builds("star/dim_cards")
+def write_dim_cards(wh: Warehouse) -> None:
     write_table(dim_cards(wh.raw("credit_cards_raw")), wh.path("star/dim_cards"))
-    users = wh.spark.read.parquet(wh.path("star/dim_users"))
-    staged = classify_transactions(wh.raw("transactions_raw")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(fact_transactions(staged, users).select(*FACT_COLUMNS), wh.path("star/fact_transactions"))
-    finally:
-        staged.unpersist()
-    fact = wh.spark.read.parquet(wh.path("star/fact_transactions"))
-    write_table(dim_date(fact), wh.path("star/dim_date"))
-    wh.mark_built(*(f"star/{t}" for t in STAR_TABLES))
+
+
+@builds("star/fact_transactions")
+def write_fact_transactions(wh: Warehouse) -> None:
+    fact = fact_transactions(classify_transactions(wh.raw("transactions_raw")), wh.table("star/dim_users"))
+    write_table(fact.select(*FACT_COLUMNS), wh.path("star/fact_transactions"))
+
+
+@builds("star/dim_date")
+def write_dim_date(wh: Warehouse) -> None:
+    write_table(dim_date(wh.table("star/fact_transactions")), wh.path("star/dim_date"))
 
 
 def star_schema_load(wh: Warehouse) -> DataFrame:
     """Load the star schema and report row counts and foreign-key orphans."""
-    wh.rebuild("star/fact_transactions")
+    for name in ("dim_companies", "dim_users", "dim_cards", "fact_transactions", "dim_date"):
+        wh.rebuild(f"star/{name}")
     t = {name: wh.table(f"star/{name}") for name in STAR_TABLES}
     counts = [
         t[name].agg(F.count(F.lit(1)).alias("value")).select(

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -50,12 +51,15 @@ class Warehouse:
         self.source_dir = source_dir.rstrip("/")
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self._copies: dict[str, str] = {}
         self._built: set[str] = set()
         self._replaced: dict[str, str] = {}
         self._frames: dict[str, DataFrame] = {}
 
     def raw(self, table: str) -> DataFrame:
-        """A raw export, read with its declared all-text schema."""
+        """A raw export, read with its declared all-text schema, or the copy that took its place."""
+        if table in self._copies:
+            return read_table(self.spark, self._copies[table])
         return load_export(self.spark, self.source_dir, table, self.fmt)
 
     def path(self, name: str) -> str:
@@ -82,11 +86,36 @@ class Warehouse:
     def is_built(self, name: str) -> bool:
         return name in self._built
 
-    def rebuild(self, name: str) -> None:
-        self._replaced.pop(name, None)
-        self._built.discard(name)
-        self._frames.pop(name, None)
-        self.ensure(name)
+    def rebuild(self, name: str, builder: Builder | None = None) -> None:
+        """Write the table anew, with all tables that its builder writes.
+
+        They go to new folders, so that whoever still reads the old state can
+        finish, and a failed build leaves it in place.
+        """
+        _register_builders()
+        together = [n for n, fn in BUILDERS.items() if fn is BUILDERS[name]]
+        before = {n: self._replaced[n] for n in together if n in self._replaced}
+        self._replaced.update({n: f"{self.root}/{n}-{uuid.uuid4().hex[:8]}" for n in together})
+        try:
+            (builder or BUILDERS[name])(self)
+        except BaseException:
+            for n in together:
+                self._replaced.pop(n)
+            self._replaced.update(before)
+            raise
+        self.mark_built(*together)
+
+    def derive_from(self, copies: Mapping[str, str]) -> None:
+        """Take these tables for the raw exports of their names and build everything else anew from them.
+
+        The new tables go to a new folder; the old files stay readable.
+        """
+        self.root = f"{self.root}/derived-{uuid.uuid4().hex[:8]}"
+        self._copies.update(copies)
+        self._built.clear()
+        self._frames.clear()
+        self._replaced = {f"bronze/{table}": path for table, path in self._copies.items()}
+        self._built.update(self._replaced)
 
     def table(self, name: str) -> DataFrame:
         """A written table, built first if this Warehouse has not written it yet.

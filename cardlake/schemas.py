@@ -44,6 +44,9 @@ CSV_LAYOUT: dict[str, dict[str, str]] = {
 
 RAW_TABLES = tuple(RAW_SCHEMAS)
 
+# The warehouse's own log of when each transaction row arrived.
+RECEIPT_SCHEMA = text_schema("transaction_id", "received_at")
+
 SILVER_TRANSACTION_COLUMNS = (
     "transaction_id", "card_id", "business_id", "user_id", "transaction_ts", "amount",
     "declined", "product_ids", "lat", "longitude",

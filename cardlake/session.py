@@ -62,3 +62,13 @@ def checkpoint_root(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="cardlake-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
+
+
+def lasting_root(spark: SparkSession) -> str:
+    """The shared folder for what later sessions must find again.
+
+    Spark gives each session its own folder inside ``spark.checkpoint.dir``;
+    this is the folder above them. Without the setting, what is written lasts
+    as long as the session's own folder.
+    """
+    return (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)).rstrip("/")

@@ -15,13 +15,16 @@ class SchemaMismatch(ValueError):
 
 
 def csv_load(spark: SparkSession, path: str | Sequence[str], schema: StructType, sep: str = ",",
-             quote: str = '"', header: bool = True) -> DataFrame:
+             quote: str = '"', header: bool = True, line_breaks: bool = False,
+             check_header: bool = False) -> DataFrame:
     """Delimited text as an all-text staging table.
 
     One header row is skipped; ``quote=""`` turns quoting off; a doubled quote
     inside a quoted field is one quote; LF and CRLF line ends are accepted. A
     row with too few or too many fields fails the load instead of being
-    silently padded or cut.
+    silently padded or cut. ``line_breaks`` allows them inside quoted values;
+    each file is then read by one task, so deliver large exports as many files.
+    ``check_header`` fails the load of a file whose header names other columns.
     """
     reader = (
         spark.read.schema(schema)
@@ -30,30 +33,34 @@ def csv_load(spark: SparkSession, path: str | Sequence[str], schema: StructType,
         .option("quote", quote)
         .option("escape", '"' if quote else "\\")
         .option("mode", "FAILFAST")
-        .option("multiLine", False)
+        .option("multiLine", line_breaks)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", "")
-        .option("enforceSchema", True)
+        .option("enforceSchema", not check_header)
     )
     paths = [path] if isinstance(path, str) else list(path)
     return reader.csv(paths)
 
 
-def csv_load_mapped(spark: SparkSession, path: str, file_columns: Sequence[str], schema: StructType,
-                    sep: str = ";", quote: str = "") -> DataFrame:
-    """A delimited file whose column order differs from the table's, mapped by name."""
-    file_schema = StructType([
-        schema[c] if c in schema.names else StructField(c, StringType(), True) for c in file_columns
-    ])
-    df = csv_load(spark, path, file_schema, sep=sep, quote=quote)
-    return df.select(*schema.names)
+def csv_load_mapped(spark: SparkSession, path: str, schema: StructType, sep: str = ";", quote: str = '"',
+                    line_breaks: bool = False) -> DataFrame:
+    """Delimited files whose column order differs from the table's, mapped by the names in their header.
+
+    All files of one export share one order; a file with another header fails the load.
+    """
+    names = spark.read.options(header=True, sep=sep, quote=quote, escape='"').csv(path).columns
+    if sorted(names) != sorted(schema.names):
+        raise SchemaMismatch(f"{path}: columns {names} differ from the declared {schema.names}")
+    files = csv_load(spark, path, StructType([schema[n] for n in names]), sep, quote, line_breaks=line_breaks,
+                     check_header=True)
+    return files.select(*schema.names)
 
 
 def csv_load_many(spark: SparkSession, paths: Sequence[str], schema: StructType, sep: str = ",",
-                  quote: str = '"') -> DataFrame:
+                  quote: str = '"', line_breaks: bool = False) -> DataFrame:
     """Several files of one layout appended into one staging table."""
-    return csv_load(spark, list(paths), schema, sep=sep, quote=quote)
+    return csv_load(spark, list(paths), schema, sep, quote, line_breaks=line_breaks, check_header=True)
 
 
 def register_external_csv(spark: SparkSession, name: str, path: str, schema: StructType,

@@ -6,6 +6,7 @@ state of a table to its location in full, or replaces whole partitions.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,6 +103,17 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def create_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears complete or not at all; fails if ``path`` exists."""
+    unfinished = f"{path}.{uuid.uuid4().hex}"
+    write_text_file(spark, unfinished, text)
+    jvm = spark.sparkContext._jvm
+    source, target = jvm.org.apache.hadoop.fs.Path(unfinished), jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(target) or not fs.rename(source, target):
+        raise FileExistsError(path)
+
+
 def read_text_file(spark: SparkSession, path: str) -> str | None:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -9,7 +9,7 @@ import math
 import duckdb
 
 RAW_TABLES = ("transactions_raw", "companies_raw", "american_users", "european_users", "credit_cards_raw",
-              "products_raw")
+              "products_raw", "transaction_receipts")
 
 
 def duck_connection(source_dir: str) -> duckdb.DuckDBPyConnection:
