@@ -8,7 +8,7 @@ Builders take and return DataFrames; the ``write_*`` steps store them.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -65,6 +65,22 @@ def bronze_load(wh: Warehouse, tables=RAW_TABLES) -> DataFrame:
 
 # ---------------------------------------------------------------- silver transactions
 
+def cleaned_transaction() -> list[Column]:
+    """The silver columns of a raw transaction row; the time is NULL where it does not parse."""
+    return [
+        F.col("id").alias("transaction_id"),
+        trim_ws("card_id").alias("card_id"),
+        trim_ws("business_id").alias("business_id"),
+        trim_ws("user_id").alias("user_id"),
+        parse_transaction_ts("timestamp").alias("transaction_ts"),
+        clean_amount("amount").alias("amount"),
+        flag_from_integer("declined").alias("declined"),
+        split_id_list("product_ids").alias("product_ids"),
+        number_or_null("lat").alias("lat"),
+        number_or_null("longitude").alias("longitude"),
+    ]
+
+
 def classify_transactions(raw: DataFrame) -> DataFrame:
     """Distinct raw transaction rows with their cleaned values and quarantine reason.
 
@@ -75,23 +91,10 @@ def classify_transactions(raw: DataFrame) -> DataFrame:
     """
     distinct = raw.select(*RAW_TX_COLUMNS).repartition("id").dropDuplicates()
     rows_per_id = F.count(F.lit(1)).over(Window.partitionBy("id"))
-    ts = parse_transaction_ts("timestamp")
-    return distinct.select(
-        F.col("id").alias("transaction_id"),
-        trim_ws("card_id").alias("card_id"),
-        trim_ws("business_id").alias("business_id"),
-        trim_ws("user_id").alias("user_id"),
-        ts.alias("transaction_ts"),
-        clean_amount("amount").alias("amount"),
-        flag_from_integer("declined").alias("declined"),
-        split_id_list("product_ids").alias("product_ids"),
-        number_or_null("lat").alias("lat"),
-        number_or_null("longitude").alias("longitude"),
-        *[F.col(c).alias(f"raw_{c}") for c in RAW_TX_COLUMNS],
-        F.when(rows_per_id > 1, F.lit("conflicting_id"))
-        .when(ts.isNull(), F.lit("bad_timestamp"))
-        .alias("reason"),
-    )
+    cleaned = distinct.select(*cleaned_transaction(), *[F.col(c).alias(f"raw_{c}") for c in RAW_TX_COLUMNS],
+                              rows_per_id.alias("_rows"))
+    reason = F.when(F.col("_rows") > 1, F.lit("conflicting_id")).when(F.col("transaction_ts").isNull(), F.lit("bad_timestamp"))
+    return cleaned.withColumn("reason", reason).drop("_rows")
 
 
 def silver_from_classified(classified: DataFrame) -> DataFrame:

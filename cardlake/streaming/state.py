@@ -1,228 +1,205 @@
-"""A restartable, batch-by-batch silver transaction store and the live tables kept from it.
-
-Raw rows arrive in batches (export files, or micro-batches of a stream).
-The store keeps every distinct raw row seen, partitioned by a hash bucket
-of its id, and derives the silver and quarantine rows of each touched bucket
-with the same rules as the batch cleaning, so repeats and conflicting ids
-are handled however far apart they arrive and no watermark ever drops a row.
-
-Copies of the silver rows partitioned by month and by card bucket let the
-live aggregates (daily sales, hourly company windows, card status) be
-recomputed for exactly the partitions a batch touched.
-
-Every write replaces whole partitions with content computed from the state
-before the batch plus the batch itself, so running a batch again after a
-stop gives the same tables; a batch marker written last makes finished
-batches skip. Partitions that become empty keep one marker row (NULL
-transaction id) that readers drop, so nothing is ever deleted.
+"""Silver transactions and live tables kept from a stream of raw transactions.
+
+Three kinds of streaming queries keep a store, each with its own checkpoint,
+so that any of them can be stopped and started again at any time:
+
+1. ``rows``: each distinct raw row once, cleaned. Spark's state store knows
+   the rows seen before, however far apart repeats arrive.
+2. ``conflicts``: ids that have come with two or more different rows.
+3. ``hours`` and ``cards``: what each batch adds to the live tables.
+
+A batch only ever adds files, as many as its own rows need; nothing written
+earlier is read or rewritten for it. Readers put the parts together: they
+leave out the rows of conflicting ids, and take them off the sums again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cardlake.functions.cleaning import stable_bucket
-from cardlake.plans.layers import RAW_TX_COLUMNS, classify_transactions, quarantine_from_classified, silver_from_classified
-from cardlake.plans.reports import daily_sales
-from cardlake.schemas import RAW_SCHEMAS, SILVER_TRANSACTION_COLUMNS
-from cardlake.sources.tables import path_exists, read_table, read_text_file, replace_partitions, write_table, write_text_file
+from cardlake.operators.numbering import last_n
+from cardlake.plans.layers import RAW_TX_COLUMNS, cleaned_transaction
+from cardlake.plans.reports import card_status
+from cardlake.schemas import SILVER_TRANSACTION_COLUMNS
+from cardlake.sources.tables import path_exists, write_text_file
 
-BUCKET = "_bucket"
-ID_BUCKETS = 64
-CARD_BUCKETS = 64
+LIVE_TABLES = ("hours", "cards")
 STATUS_RECENT = 3
-LIVE_TABLES = ("daily_sales", "company_hourly", "card_status")
 
+ROWS = ("transaction_id string, card_id string, business_id string, user_id string, transaction_ts timestamp_ntz, "
+        "amount decimal(10,2), declined boolean, product_ids array<bigint>, lat double, longitude double, "
+        "raw_timestamp string")
+CONFLICTS = "transaction_id string"
+HOURS = "business_id string, window_start timestamp_ntz, attempts bigint, accepted bigint, revenue decimal(38,2)"
+CARDS = "card_id string, transaction_id string, transaction_ts timestamp_ntz, declined boolean"
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state on the executors' disks instead of in memory."""
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, _ON_DISK)
+    try:
+        yield
+    finally:
+        spark.conf.set(_STATE_STORE, before)
+
+
+class BatchTable:
+    """A table to which each batch adds its rows exactly once.
+
+    Every attempt writes to a new folder, and a small file written last makes
+    that folder part of the table. What a stopped attempt left is never read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: str):
+        self.spark, self.schema = spark, schema
+        self.path, self.finished = f"{root}/{name}", f"{root}/finished/{name}"
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        marker = f"{self.finished}/{batch_id:012d}"
+        if path_exists(self.spark, marker):
+            return
+        attempt = f"{batch_id:012d}-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/attempt={attempt}")
+        write_text_file(self.spark, marker, attempt)
+
+    def read(self) -> DataFrame:
+        if not path_exists(self.spark, self.finished):
+            return self.spark.createDataFrame([], self.schema)
+        finished = self.spark.read.text(self.finished).withColumnRenamed("value", "attempt")
+        rows = self.spark.read.schema(f"{self.schema}, attempt string").parquet(self.path)
+        return rows.join(finished, "attempt", "left_semi").drop("attempt")
 
-def _in(col: str, values: list) -> F.Column:
-    return F.col(col).isin(values)
+    def stream(self) -> DataFrame:
+        """The rows as they are written, those of stopped attempts included."""
+        return self.spark.readStream.schema(f"{self.schema}, attempt string").parquet(self.path).drop("attempt")
 
 
 class SilverStore:
-    """Silver transactions kept current batch by batch under ``root``."""
+    """The tables kept from one stream of raw transactions, all under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, id_buckets: int = ID_BUCKETS, card_buckets: int = CARD_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.id_buckets = id_buckets
-        self.card_buckets = card_buckets
+        self.conflicts = BatchTable(spark, self.root, "conflicts", CONFLICTS)
+        self.hours = BatchTable(spark, self.root, "hours", HOURS)
+        self.cards = BatchTable(spark, self.root, "cards", CARDS)
+
+    # ------------------------------------------------------------ writing
+    def advance(self, stream: DataFrame, live: Iterable[str] = LIVE_TABLES) -> None:
+        """Take in everything that has arrived, then stop; ``live`` names the live tables to keep (of LIVE_TABLES)."""
+        for writer in self._writers(stream, live):
+            self._start(writer.trigger(availableNow=True)).awaitTermination()
+
+    def follow(self, stream: DataFrame, live: Iterable[str] = LIVE_TABLES, every: str = "1 minute") -> list[StreamingQuery]:
+        """Take in what has arrived, then keep running; the caller owns the returned queries.
+
+        The queries move on their own, so a conflicting id may show for up to
+        one trigger before it disappears.
+        """
+        live = tuple(live)
+        self.advance(stream, live)
+        return [self._start(writer.trigger(processingTime=every)) for writer in self._writers(stream, live)]
+
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        with _state_on_disk(self.spark):
+            return writer.start()
+
+    def _writers(self, stream: DataFrame, live: Iterable[str]) -> Iterator[DataStreamWriter]:
+        """The store's queries in order; each reads what the first has written, so they are made one by one."""
+        distinct = stream.select(*RAW_TX_COLUMNS).dropDuplicates()
+        rows = distinct.select(*cleaned_transaction(), F.col("timestamp").alias("raw_timestamp"))
+        yield (rows.writeStream.format("parquet").option("path", f"{self.root}/rows")
+               .option("checkpointLocation", f"{self.root}/progress/rows"))
+        arrived = self.spark.readStream.schema(ROWS).parquet(f"{self.root}/rows")
+        repeated = arrived.groupBy("transaction_id").count().where(F.col("count") > 1).select("transaction_id")
+        yield self._adding(repeated, self.conflicts, lambda ids: ids).outputMode("update")
+        if "hours" in live:
+            yield self._adding(arrived, self.hours, company_hours)
+        if "cards" in live:
+            yield self._adding(arrived, self.cards, latest_of_cards)
+
+    def _adding(self, stream: DataFrame, table: BatchTable, part: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
+        name = table.path.rsplit("/", 1)[1]
+        return (stream.writeStream.foreachBatch(lambda rows, batch_id: table.add(part(rows), batch_id))
+                .option("checkpointLocation", f"{self.root}/progress/{name}"))
 
-    # ------------------------------------------------------------ locations
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    # ------------------------------------------------------------ reading
+    def _rows(self) -> DataFrame:
+        if not path_exists(self.spark, f"{self.root}/rows"):
+            return self.spark.createDataFrame([], ROWS)
+        return self.spark.read.schema(ROWS).parquet(f"{self.root}/rows")
 
-    def _read(self, name: str, schema: StructType | None = None) -> DataFrame | None:
-        if not path_exists(self.spark, self.path(name)):
-            return None
-        return read_table(self.spark, self.path(name), schema)
+    def _conflicting(self) -> DataFrame:
+        return self.conflicts.read().distinct()
 
-    def batch_done(self, batch_id: int) -> bool:
-        return read_text_file(self.spark, self.path(f"_batches/{batch_id:012d}")) is not None
+    def _withdrawn(self) -> DataFrame:
+        """Rows that were added to the live tables although their id conflicts."""
+        return self._rows().join(self._conflicting(), "transaction_id", "left_semi")
 
-    # ------------------------------------------------------------ reading
     def silver(self) -> DataFrame:
-        df = self._read("silver")
-        if df is None:
-            return self.spark.createDataFrame([], _silver_schema(self.spark))
-        return df.where(F.col("transaction_id").isNotNull()).select(*SILVER_TRANSACTION_COLUMNS)
+        """Clean transactions, each id once."""
+        timed = self._rows().where(F.col("transaction_ts").isNotNull())
+        return timed.join(self._conflicting(), "transaction_id", "left_anti").select(*SILVER_TRANSACTION_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        df = self._read("quarantine")
-        if df is None:
-            return self.spark.createDataFrame([], "id string, raw_timestamp string, reason string")
-        return df.where(F.col("reason").isNotNull()).select("id", "raw_timestamp", "reason")
-
-    def daily_sales(self) -> DataFrame:
-        df = self._read("daily_sales")
-        if df is None:
-            return self.spark.createDataFrame([], "sales_date date, total_sales decimal(38,2)")
-        return df.where(F.col("sales_date").isNotNull()).select("sales_date", "total_sales")
+        """Distinct raw rows set aside, with the reason."""
+        marked = self._rows().join(self._conflicting().withColumn("_conflict", F.lit(True)), "transaction_id", "left")
+        reason = F.when(F.col("_conflict"), "conflicting_id").when(F.col("transaction_ts").isNull(), "bad_timestamp")
+        return marked.select(F.col("transaction_id").alias("id"), "raw_timestamp", reason.alias("reason")) \
+            .where(F.col("reason").isNotNull())
+
+    def _hours(self) -> DataFrame:
+        sums = ("attempts", "accepted", "revenue")
+        taken_back = company_hours(self._withdrawn()).withColumns({c: -F.col(c) for c in sums})
+        return (self.hours.read().unionByName(taken_back).groupBy("business_id", "window_start")
+                .agg(*[F.sum(c).alias(c) for c in sums]).where(F.col("attempts") > 0))
 
     def company_hourly(self) -> DataFrame:
-        df = self._read("company_hourly")
-        if df is None:
-            return self.spark.createDataFrame(
-                [], "business_id string, window_start timestamp_ntz, window_end timestamp_ntz, attempts bigint, "
-                    "revenue decimal(38,2)")
-        return df.where(F.col("window_start").isNotNull()).select(
-            "business_id", "window_start", "window_end", "attempts", "revenue")
+        """Attempts and accepted revenue per company and whole UTC hour."""
+        return self._hours().select(
+            "business_id", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+            "attempts", F.col("revenue").cast("decimal(38,2)").alias("revenue"))
+
+    def daily_sales(self) -> DataFrame:
+        """Accepted total per day; days without accepted rows are absent."""
+        return (self._hours().where(F.col("accepted") > 0).groupBy(F.to_date("window_start").alias("sales_date"))
+                .agg(F.sum("revenue").cast("decimal(38,2)").alias("total_sales")))
 
     def card_status(self) -> DataFrame:
-        df = self._read("card_status")
-        if df is None:
-            return self.spark.createDataFrame([], "card_id string, status string")
-        return df.where(F.col("card_id").isNotNull()).select("card_id", "status")
-
-    # ------------------------------------------------------------ one batch
-    def apply(self, batch: DataFrame, batch_id: int, live: Iterable[str] = LIVE_TABLES) -> None:
-        """Merge one batch of raw rows and refresh the named live tables (of LIVE_TABLES)."""
-        live = frozenset(live)
-        if self.batch_done(batch_id):
-            return
-        spark = self.spark
-        rows = batch.select(*RAW_TX_COLUMNS).distinct().withColumn(BUCKET, stable_bucket("id", self.id_buckets))
-        rows = rows.checkpoint(eager=True)
-        buckets = sorted(r[BUCKET] for r in rows.select(BUCKET).distinct().collect())  # at most id_buckets values
-        if not buckets:
-            write_text_file(spark, self.path(f"_batches/{batch_id:012d}"), "empty")
-            return
-        ids = rows.select(F.col("id").alias("transaction_id")).distinct()
-
-        # Silver rows of this batch's ids before the batch, saved once so a re-run sees the same ones.
-        before_path = self.path(f"_changes/batch={batch_id:012d}/before")
-        if read_text_file(spark, f"{before_path}/_SUCCESS") is None:
-            old_silver = self._read("silver")
-            if old_silver is None:
-                before = spark.createDataFrame([], _silver_schema(spark))
-            else:
-                before = (old_silver.where(_in(BUCKET, buckets) & F.col("transaction_id").isNotNull())
-                          .join(ids, "transaction_id", "left_semi").select(*SILVER_TRANSACTION_COLUMNS))
-            write_table(before, before_path)
-        before = read_table(spark, before_path)
-
-        old_state = self._read("raw_rows")
-        merged = rows if old_state is None else old_state.where(_in(BUCKET, buckets)).unionByName(rows)
-        state = merged.select(*RAW_TX_COLUMNS, BUCKET).distinct().checkpoint(eager=True)
-        classified = classify_transactions(state).withColumn(BUCKET, stable_bucket("transaction_id", self.id_buckets))
-        classified = classified.checkpoint(eager=True)
-        silver = silver_from_classified(classified).withColumn(BUCKET, stable_bucket("transaction_id", self.id_buckets))
-        quarantine = quarantine_from_classified(classified).withColumn(BUCKET, stable_bucket("id", self.id_buckets))
-        after = silver.join(ids, "transaction_id", "left_semi").drop(BUCKET).checkpoint(eager=True)
-
-        replace_partitions(state, self.path("raw_rows"), [BUCKET])
-        replace_partitions(_with_markers(spark, silver, BUCKET, buckets, "transaction_id"), self.path("silver"), [BUCKET])
-        replace_partitions(_with_markers(spark, quarantine, BUCKET, buckets, "id"), self.path("quarantine"), [BUCKET])
-
-        if live:
-            changed_ids = before.select("transaction_id").unionByName(after.select("transaction_id")).distinct()
-            if live & {"daily_sales", "company_hourly"}:
-                self._refresh_by_month(before, after, changed_ids, live)
-            if "card_status" in live:
-                self._refresh_cards(before, after, changed_ids)
-        write_text_file(spark, self.path(f"_batches/{batch_id:012d}"), "done")
-
-    # ------------------------------------------------------------ copies and live tables
-    def _update_copy(self, name: str, part: str, before: DataFrame, after: DataFrame, changed_ids: DataFrame) -> list:
-        """Replace the touched partitions of a partitioned copy of the silver rows."""
-        touched = sorted({r[part] for r in before.select(part).unionByName(after.select(part)).distinct().collect()
-                          if r[part] is not None})
-        if not touched:
-            return []
-        old = self._read(name)
-        kept = (old.where(_in(part, touched) & F.col("transaction_id").isNotNull())
-                .join(changed_ids, "transaction_id", "left_anti")) if old is not None else None
-        fresh = after.where(_in(part, touched))
-        rows = fresh if kept is None else kept.select(*fresh.columns).unionByName(fresh)
-        replace_partitions(_with_markers(self.spark, rows.checkpoint(eager=True), part, touched, "transaction_id"),
-                           self.path(name), [part])
-        return touched
-
-    def _refresh_by_month(self, before: DataFrame, after: DataFrame, changed_ids: DataFrame,
-                          outputs: frozenset[str]) -> None:
-        month = F.date_format("transaction_ts", "yyyy-MM")
-        months = self._update_copy("by_month", "_month", before.withColumn("_month", month),
-                                   after.withColumn("_month", month), changed_ids)
-        if not months:
-            return
-        rows = self._read("by_month").where(_in("_month", months) & F.col("transaction_id").isNotNull()
-                                           & F.col("business_id").isNotNull())
-        if "daily_sales" in outputs:
-            gold_like = rows.withColumn("transaction_date", F.to_date("transaction_ts")) \
-                .withColumn("amount", F.col("amount").cast("decimal(28,9)"))
-            daily = daily_sales(gold_like).withColumn("sales_month", F.date_format("sales_date", "yyyy-MM"))
-            replace_partitions(_with_markers(self.spark, daily, "sales_month", months, "sales_date"),
-                               self.path("daily_sales"), ["sales_month"])
-        if "company_hourly" in outputs:
-            hourly = hourly_windows(rows).withColumn("window_month", F.date_format("window_start", "yyyy-MM"))
-            replace_partitions(_with_markers(self.spark, hourly, "window_month", months, "window_start"),
-                               self.path("company_hourly"), ["window_month"])
-
-    def _refresh_cards(self, before: DataFrame, after: DataFrame, changed_ids: DataFrame) -> None:
-        cb = stable_bucket("card_id", self.card_buckets)
-        parts = self._update_copy("by_card", "_card_bucket", before.withColumn("_card_bucket", cb),
-                                  after.withColumn("_card_bucket", cb), changed_ids)
-        if not parts:
-            return
-        rows = self._read("by_card").where(_in("_card_bucket", parts) & F.col("transaction_id").isNotNull())
-        status = card_status_of(rows).withColumn("_card_bucket", stable_bucket("card_id", self.card_buckets))
-        replace_partitions(_with_markers(self.spark, status, "_card_bucket", parts, "card_id"),
-                           self.path("card_status"), ["_card_bucket"])
+        """'inactive' for cards whose latest three transactions are all declined, else 'active'.
 
+        A card's latest rows are among the latest of each batch. Only cards
+        that lost a row to a conflict are looked up in the silver rows.
+        """
+        changed = self._withdrawn().select("card_id").where(F.col("card_id").isNotNull()).distinct()
+        kept = self.cards.read().join(changed, "card_id", "left_anti")
+        looked_up = self.silver().join(changed, "card_id", "left_semi").select(*kept.columns)
+        return card_status(kept.unionByName(looked_up), STATUS_RECENT)
 
-def hourly_windows(rows: DataFrame) -> DataFrame:
-    """Attempts and accepted revenue per company and whole UTC hour."""
+
+def company_hours(rows: DataFrame) -> DataFrame:
+    """Attempts, accepted attempts and accepted revenue per company and whole UTC hour."""
+    accepted = F.col("declined") == F.lit(False)
     start = F.date_trunc("hour", F.col("transaction_ts")).cast("timestamp_ntz")
-    return rows.groupBy("business_id", start.alias("window_start")).agg(
-        F.count(F.lit(1)).alias("attempts"),
-        F.coalesce(F.sum(F.when(F.col("declined") == F.lit(False), F.col("amount"))), F.lit(0))
-        .cast("decimal(38,2)").alias("revenue"),
-    ).select("business_id", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
-             "attempts", "revenue")
-
-
-def card_status_of(rows: DataFrame, n: int = STATUS_RECENT) -> DataFrame:
-    """'inactive' when a card's n latest rows are all declined, else 'active'."""
-    order = Window.partitionBy("card_id").orderBy(F.col("transaction_ts").desc(), F.col("transaction_id").desc())
-    recent = rows.where(F.col("card_id").isNotNull()).withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= n)
-    return recent.groupBy("card_id").agg(F.count_if(F.col("declined") == F.lit(True)).alias("_d")).select(
-        "card_id", F.when(F.col("_d") == n, F.lit("inactive")).otherwise(F.lit("active")).alias("status"))
-
-
-def _with_markers(spark: SparkSession, df: DataFrame, part: str, values: list, null_col: str) -> DataFrame:
-    """Add one row with NULL ``null_col`` per partition value, so every touched partition is rewritten."""
-    field = df.schema[part]
-    markers = spark.createDataFrame([(v,) for v in values], StructType([field]))
-    filler = markers.select(*[
-        F.col(part) if f.name == part else F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields
-    ])
-    assert null_col in df.columns
-    return df.unionByName(filler)
-
-
-def _silver_schema(spark: SparkSession) -> StructType:
-    return classify_transactions(spark.createDataFrame([], RAW_SCHEMAS["transactions_raw"])) \
-        .select(*SILVER_TRANSACTION_COLUMNS).schema
+    known = rows.where(F.col("transaction_ts").isNotNull() & F.col("business_id").isNotNull())
+    return known.groupBy("business_id", start.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if(accepted).alias("accepted"),
+        F.coalesce(F.sum(F.when(accepted, F.col("amount"))), F.lit(0)).cast("decimal(38,2)").alias("revenue"))
+
+
+def latest_of_cards(rows: DataFrame) -> DataFrame:
+    """Each card's latest rows, as many as its status needs."""
+    known = rows.where(F.col("transaction_ts").isNotNull() & F.col("card_id").isNotNull())
+    return last_n(known.select("card_id", "transaction_id", "transaction_ts", "declined"), ["card_id"],
+                  [F.col("transaction_ts").desc(), F.col("transaction_id").desc()], STATUS_RECENT).drop("recency")

@@ -18,8 +18,9 @@ from cardlake.schemas import RAW_SCHEMAS
 from cardlake.sources.exports import SchemaMismatch, csv_load, load_export, parquet_load
 from cardlake.sources.tables import read_table, write_table
 from cardlake.streaming import jobs as streams
-from cardlake.streaming.jobs import merge_batches, raw_transaction_stream, run_silver_stream
-from cardlake.streaming.state import SilverStore
+from cardlake.streaming import state
+from cardlake.streaming.jobs import merge_batches, raw_transaction_stream
+from cardlake.streaming.state import LIVE_TABLES, SilverStore
 
 
 @pytest.fixture(scope="module")
@@ -162,35 +163,62 @@ def test_shared_iban_groups_match_union_find(spark):
     assert got == {"1": ("1", 4), "2": ("1", 4), "3": ("1", 4), "x": ("1", 4), "10": ("10", 1)}
 
 
-def test_merge_and_stream_restart(spark, data_root, scratch):
-    raw = load_export(spark, f"{data_root}/odd", "transactions_raw")
-    parts = raw.randomSplit([1.0, 1.0, 1.0], seed=3)
-    store = SilverStore(spark, os.path.join(scratch, "merge"), id_buckets=8, card_buckets=8)
-    merged = merge_batches(store, [(0, parts[0]), (1, parts[1]), (1, parts[1]), (2, parts[2])],
-                           live=("daily_sales", "card_status", "company_hourly"))
-    expected = layers.silver_transactions(raw)
-    assert merged.exceptAll(expected).count() == 0 and expected.exceptAll(merged).count() == 0
-    gold = layers.gold_transactions(expected)
-    assert store.daily_sales().exceptAll(reports.daily_sales(gold)).count() == 0
-    assert store.card_status().exceptAll(reports.card_status(expected)).count() == 0
-
-    folder = os.path.join(scratch, "landing")
-    for i, part in enumerate(parts):
-        part.coalesce(1).write.parquet(os.path.join(folder, f"batch{i}"))
-    files = [os.path.join(dp, f) for dp, _, fs in os.walk(folder) for f in fs if f.endswith(".parquet")]
-    flat = os.path.join(scratch, "flat")
-    os.makedirs(flat)
-    for i, f in enumerate(sorted(files)):
-        os.link(f, os.path.join(flat, f"part-{i:03d}.parquet"))
-    stream_store = SilverStore(spark, os.path.join(scratch, "stream"), id_buckets=8, card_buckets=8)
-    checkpoint = os.path.join(scratch, "ckpt")
-    run_silver_stream(spark, raw_transaction_stream(spark, flat, files_per_batch=1), stream_store, checkpoint,
-                      live=("daily_sales",))
-    run_silver_stream(spark, raw_transaction_stream(spark, flat, files_per_batch=1), stream_store, checkpoint,
-                      live=("daily_sales",))
-    streamed = stream_store.silver()
-    assert streamed.exceptAll(expected).count() == 0 and expected.exceptAll(streamed).count() == 0
-    assert stream_store.daily_sales().exceptAll(reports.daily_sales(gold)).count() == 0
+def same(got, expected):
+    return got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+
+
+def assert_store_equals_batch(store, raw):
+    silver = layers.silver_transactions(raw)
+    daily = reports.daily_sales(layers.gold_transactions(silver))
+    assert same(store.silver(), silver) and same(store.quarantine(), layers.transactions_quarantine(raw))
+    assert same(store.daily_sales(), daily) and same(store.card_status(), reports.card_status(silver))
+    hours = silver.where("business_id is not null").groupBy("business_id", F.date_trunc("hour", "transaction_ts").alias("h"))
+    assert same(store.company_hourly().select("business_id", F.col("window_start").cast("timestamp").alias("h"), "attempts"),
+                hours.agg(F.count("*").alias("attempts")))
+
+
+def with_conflicts(raw):
+    """The rows, and made-up second versions of some of them, which come in other batches."""
+    changed = raw.where(F.crc32("id") % 20 == 0).withColumn("amount", F.lit("1.23"))
+    return raw.unionByName(changed).checkpoint()
+
+
+def files_under(folder):
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, fs in os.walk(folder) for f in fs
+            if f.endswith(".parquet")}
+
+
+def test_merged_batches_equal_the_batch_tables_and_leave_earlier_files(spark, data_root, scratch):
+    raw = with_conflicts(load_export(spark, f"{data_root}/odd", "transactions_raw"))
+    parts = [p.checkpoint() for p in raw.randomSplit([1.0, 1.0], seed=3)]
+    store = SilverStore(spark, scratch)
+    merge_batches(store, [(0, parts[0])], live=LIVE_TABLES)
+    before = files_under(scratch)
+    merge_batches(store, [(0, parts[0]), (1, parts[1]), (1, parts[1])], live=LIVE_TABLES)
+    after = files_under(scratch)
+    assert before.items() <= after.items()
+    assert_store_equals_batch(store, raw)
+
+
+@pytest.mark.parametrize("table", ["conflicts", "hours", "cards"])
+def test_a_stop_while_writing_loses_and_repeats_nothing(spark, data_root, scratch, monkeypatch, table):
+    """The first batch stops once after its files are written and before they are part of the table."""
+    raw = with_conflicts(load_export(spark, f"{data_root}/odd", "transactions_raw"))
+    raw.repartition(2).write.parquet(f"{scratch}/export")
+    written = state.write_text_file
+
+    def stop(spark, path, text):
+        if f"/{table}/" in path:
+            raise RuntimeError("stopped for the test")
+        written(spark, path, text)
+
+    store = SilverStore(spark, f"{scratch}/store")
+    with monkeypatch.context() as stopping:
+        stopping.setattr(state, "write_text_file", stop)
+        with pytest.raises(Exception, match="stopped for the test"):
+            store.advance(raw_transaction_stream(spark, f"{scratch}/export", files_per_batch=1))
+    SilverStore(spark, f"{scratch}/store").advance(raw_transaction_stream(spark, f"{scratch}/export", files_per_batch=1))
+    assert_store_equals_batch(store, raw)
 
 
 def test_streams_and_refreshed_tables_follow_an_export_in_several_files(spark, data_root, scratch):
