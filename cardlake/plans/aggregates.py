@@ -1,65 +1,33 @@
 """The stored daily sales aggregate and its refresh.
 
-The aggregate is kept one row per day and partitioned by month: a refresh
-of chosen days recomputes only the months holding them, from the gold day
-partitions of those months, and replaces those month partitions. A month
-left without sales is removed, so a partial refresh always equals a full
-rebuild (a dynamic overwrite alone would leave such a month in place).
+The aggregate has one row per day, so it stays small whatever the number of
+transactions. A refresh of chosen days reads only those days' transactions,
+and writes the aggregate anew with all its other days as they were stored.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.plans.reports import daily_sales
 from cardlake.plans.warehouse import Warehouse, builds
-from cardlake.sources.tables import read_table, replace_partitions, write_table
-
-MONTH = "sales_month"
-
-
-def _with_month(daily: DataFrame) -> DataFrame:
-    return daily.withColumn(MONTH, F.date_format("sales_date", "yyyy-MM"))
-
-
-def materialize_daily_sales(gold: DataFrame, target: str) -> None:
-    """Full rebuild of the stored aggregate."""
-    write_table(_with_month(daily_sales(gold)).repartition(MONTH), target, partition_by=[MONTH])
-
-
-def refresh_daily_sales(gold: DataFrame, target: str, days: Iterable[dt.date | str]) -> list[str]:
-    """Recompute the months holding ``days`` and replace them; returns the months refreshed.
-
-    ``days`` is the caller's list of changed days (not data), so it is small.
-    A month left without sales is replaced by a single empty marker row
-    (NULL day), which readers skip, so no folder has to be deleted.
-    """
-    spark = gold.sparkSession
-    wanted = sorted({(d if isinstance(d, dt.date) else dt.date.fromisoformat(d)).strftime("%Y-%m") for d in days})
-    if not wanted:
-        return []
-    first = dt.date.fromisoformat(f"{wanted[0]}-01")
-    rows = gold.where((F.col("transaction_date") >= F.lit(first))
-                      & F.date_format("transaction_date", "yyyy-MM").isin(wanted))
-    fresh = _with_month(daily_sales(rows))
-    months = spark.createDataFrame([(m,) for m in wanted], f"{MONTH} string")
-    markers = months.join(fresh.select(MONTH), MONTH, "left_anti").select(
-        F.lit(None).cast("date").alias("sales_date"), F.lit(None).cast("decimal(38,2)").alias("total_sales"), MONTH)
-    replacement = fresh.unionByName(markers)
-    replace_partitions(replacement.repartition(MONTH), target, [MONTH])
-    return wanted
-
-
-def read_daily_sales(spark, target: str) -> DataFrame:
-    """The stored aggregate: one row per day with accepted sales."""
-    return (read_table(spark, target).where(F.col("sales_date").isNotNull())
-            .select("sales_date", F.col("total_sales").cast("decimal(38,2)").alias("total_sales")))
+from cardlake.sources.tables import write_table
 
 
 @builds("gold/daily_sales")
 def write_daily_sales(wh: Warehouse) -> None:
-    materialize_daily_sales(wh.table("gold/transactions"), wh.path("gold/daily_sales"))
+    write_table(daily_sales(wh.table("gold/transactions")), wh.path("gold/daily_sales"))
+
+
+def refresh_daily_sales(wh: Warehouse, days: Iterable[dt.date | str]) -> None:
+    """Recompute exactly the given days; a day left without accepted sales disappears."""
+    chosen = [d if isinstance(d, dt.date) else dt.date.fromisoformat(d) for d in days]
+    fresh = daily_sales(wh.table("gold/transactions").where(F.col("transaction_date").isin(chosen)))
+    others = wh.table("gold/daily_sales").where(~F.col("sales_date").isin(chosen))
+    target = f"{wh.root}/gold/daily_sales-{uuid.uuid4().hex[:8]}"
+    write_table(others.unionByName(fresh), target)
+    wh.replace("gold/daily_sales", target)

@@ -35,7 +35,7 @@ def publish(wh: Warehouse, root: str) -> None:
     """Build what is missing in the warehouse and make its current tables those that the catalog names."""
     for table in TABLES.values():
         wh.ensure(table)
-    paths = {name: wh.path(table) for name, table in TABLES.items()}
+    paths = {name: wh.paths(table) for name, table in TABLES.items()}
     if _current(wh.spark, root) != paths:
         lists = _lists(wh.spark, root)
         number = int(lists[-1].split(".")[0]) + 1 if lists else 0
@@ -46,14 +46,12 @@ def _lists(spark: SparkSession, root: str) -> list[str]:
     return [name for name in list_names(spark, root) if name.endswith(".json")]
 
 
-def _current(spark: SparkSession, root: str) -> dict[str, str] | None:
+def _current(spark: SparkSession, root: str) -> dict[str, list[str]] | None:
     lists = _lists(spark, root)
     return json.loads(read_text_file(spark, f"{root}/{lists[-1]}")) if lists else None
 
 
-def _table(spark: SparkSession, paths: dict[str, str], name: str) -> DataFrame:
-    if name == "daily_sales":
-        return aggregates.read_daily_sales(spark, paths[name])
+def _table(spark: SparkSession, paths: dict[str, list[str]], name: str) -> DataFrame:
     return read_table(spark, paths[name], layers.GOLD_SCHEMA if name == "gold_transactions" else None)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
-from decimal import Decimal
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from cardlake.plans.warehouse import Warehouse
 from cardlake.schemas import DECLARED_LENGTHS, RAW_TABLES, RECEIPT_SCHEMA
 from cardlake.session import checkpoint_root, lasting_root
 from cardlake.sources.exports import parquet_load
-from cardlake.sources.tables import file_state, publish_view, read_partitions_from, read_table, write_table
+from cardlake.sources.tables import file_state, publish_view, read_table, write_table
 
 AS_OF_DATE = dt.date(2024, 12, 31)
 AS_OF_TIME = dt.datetime(2025, 1, 1, 0, 0, 0)
@@ -49,9 +49,12 @@ def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     return _WAREHOUSES[key][1]
 
 
-def private_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    """A fresh warehouse for a job that changes tables."""
-    return Warehouse(spark, source_dir, f"{checkpoint_root(spark)}/private/{_slug(source_dir)}-{uuid.uuid4().hex[:8]}")
+def private_warehouse(spark: SparkSession, source_dir: str, *tables: str) -> Warehouse:
+    """A warehouse for a job that changes ``tables``: it starts with the shared ones and keeps its changes to itself."""
+    shared = warehouse(spark, source_dir)
+    for table in tables:
+        shared.ensure(table)
+    return shared.fork(f"{checkpoint_root(spark)}/private/{_slug(source_dir)}-{uuid.uuid4().hex[:8]}")
 
 
 # ---------------------------------------------------------------- layers
@@ -112,37 +115,31 @@ def apply_tax(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.apply_tax(warehouse(spark, source_dir).table("silver/products"))
 
 
-def daily_sales_materialize(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = warehouse(spark, source_dir)
-    wh.rebuild("gold/daily_sales")
-    return aggregates.read_daily_sales(spark, wh.path("gold/daily_sales"))
+def daily_sales_materialize(spark: SparkSession, source_dir: str, days: Iterable[dt.date | str] = ()) -> DataFrame:
+    """Store the daily totals anew, or refresh only the given days of those stored."""
+    wh, days = warehouse(spark, source_dir), list(days)
+    if days and wh.is_built("gold/daily_sales"):
+        aggregates.refresh_daily_sales(wh, days)
+    else:
+        wh.rebuild("gold/daily_sales")
+    return wh.table("gold/daily_sales")
 
 
 def _stored_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = warehouse(spark, source_dir)
-    wh.ensure("gold/daily_sales")
-    return aggregates.read_daily_sales(spark, wh.path("gold/daily_sales"))
+    return warehouse(spark, source_dir).table("gold/daily_sales")
 
 
 def daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return _stored_daily(spark, source_dir).orderBy(F.col("sales_date").desc())
 
 
-def _recent_gold(spark: SparkSession, source_dir: str, as_of: dt.date, days: int) -> DataFrame:
-    """Gold day partitions on or after as_of minus days, and only those."""
-    wh = warehouse(spark, source_dir)
-    wh.ensure("gold/transactions")
-    first = (as_of - dt.timedelta(days=days)).isoformat()
-    return read_partitions_from(spark, wh.path("gold/transactions"), "transaction_date", first, layers.GOLD_SCHEMA)
-
-
 def trailing_days_sales(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF_DATE, days: int = 30) -> DataFrame:
-    return reports.trailing_days(_recent_gold(spark, source_dir, as_of, days), as_of, days)
+    return reports.trailing_days(warehouse(spark, source_dir).table("gold/transactions"), as_of, days)
 
 
 def company_recent_activity(spark: SparkSession, source_dir: str, business_id: str = "b-1001",
                             as_of: dt.date = AS_OF_DATE, days: int = 30) -> DataFrame:
-    return reports.company_recent_activity(_recent_gold(spark, source_dir, as_of, days), business_id, as_of, days)
+    return reports.company_recent_activity(warehouse(spark, source_dir).table("gold/transactions"), business_id, as_of, days)
 
 
 def preview_transactions(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
@@ -441,16 +438,15 @@ def reconcile_baskets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def archive_transactions(spark: SparkSession, source_dir: str, before: dt.datetime = dt.datetime(2016, 1, 1)) -> DataFrame:
     """Move transactions before a time from the fact to the archive, which is returned."""
-    return archive_in(private_warehouse(spark, source_dir), before)
+    return archive_in(private_warehouse(spark, source_dir, "star/fact_transactions"), before)
 
 
 def archive_in(wh: Warehouse, before: dt.datetime) -> DataFrame:
     """The same in a given warehouse, whose fact afterwards holds the other rows only."""
-    wh.ensure("star/fact_transactions")
     rest = wh.path(f"star/fact_transactions_{uuid.uuid4().hex[:8]}")
     archive = maintenance.archive_transactions(
-        wh.spark, wh.path("star/fact_transactions"), wh.path("star/transactions_backup"),
-        rest, F.col("transaction_ts") < F.lit(str(before)).cast("timestamp_ntz"))
+        wh.table("star/fact_transactions"), wh.path("star/transactions_backup"), rest,
+        F.col("transaction_ts") < F.lit(str(before)).cast("timestamp_ntz"))
     wh.replace("star/fact_transactions", rest)
     return archive
 
@@ -465,32 +461,23 @@ def replace_cards(wh: Warehouse, cards: DataFrame) -> DataFrame:
 
 def update_card_iban(spark: SparkSession, source_dir: str,
                      pairs: tuple[tuple[str, str], ...] = (("CcU-1000", "ZZ00123456789012345678"),)) -> DataFrame:
-    wh = private_warehouse(spark, source_dir)
+    wh = private_warehouse(spark, source_dir, "star/dim_cards")
     return replace_cards(wh, maintenance.update_card_iban(wh.table("star/dim_cards"), pairs))
 
 
 def drop_card_number(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = private_warehouse(spark, source_dir)
+    wh = private_warehouse(spark, source_dir, "star/dim_cards")
     return replace_cards(wh, maintenance.drop_card_number(wh.table("star/dim_cards")))
 
 
-def insert_transaction_with_stubs(spark: SparkSession, source_dir: str, as_of: dt.datetime = AS_OF_TIME) -> DataFrame:
-    wh = private_warehouse(spark, source_dir)
-    for t in star.STAR_TABLES:
-        wh.ensure(f"star/{t}")
-    rows = maintenance.new_fact_rows(spark, [{
-        "transaction_id": "00000000-0000-4000-8000-000000000001", "card_id": "CcU-9999999999",
-        "company_id": "b-9999999999", "user_key": None, "amount": Decimal("111.11"),
-        "declined": False, "product_ids": None, "lat": None, "longitude": None,
-    }], as_of)
-    stubs = maintenance.insert_transactions_with_stubs(spark, {t: wh.path(f"star/{t}") for t in star.STAR_TABLES}, rows)
-    target = wh.path("star/stubs_added")
-    write_table(stubs, target)
-    return read_table(spark, target)
+def insert_transactions(spark: SparkSession, source_dir: str, rows: Sequence[dict], as_of: dt.datetime = AS_OF_TIME) -> DataFrame:
+    """Insert the caller's transactions, which take place at ``as_of`` if they name no time; the stub rows added."""
+    wh = private_warehouse(spark, source_dir, *(f"star/{t}" for t in star.STAR_TABLES if t != "dim_users"))
+    return maintenance.insert_transactions(wh, maintenance.new_fact_rows(spark, rows, as_of))
 
 
 def retype_birth_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    return users.retype_birth_date(private_warehouse(spark, source_dir))
+    return users.retype_birth_date(private_warehouse(spark, source_dir, "silver/users"))
 
 
 def erase_users(spark: SparkSession, source_dir: str, ids: tuple[str, ...] = ("1", "2", "3")) -> DataFrame:

@@ -1,7 +1,7 @@
 """Changes to the star tables: archiving, corrections, stub parents, dropping a column.
 
-Each change writes the table's next state to a new location (Parquet has no
-in-place update) and never deletes its inputs.
+Each change writes the table's next state, or the rows it adds, to a new
+location (Parquet has no in-place update) and never deletes its inputs.
 """
 
 from __future__ import annotations
@@ -14,21 +14,21 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.dates import date_key, date_parts
 from cardlake.operators.changes import parent_stubs, split_where, update_from_pairs
+from cardlake.plans.warehouse import Warehouse
 from cardlake.schemas import FACT_COLUMNS
 from cardlake.sources.tables import append_rows, path_exists, read_table, write_table
 
 ARCHIVE_COLUMNS = tuple(c for c in FACT_COLUMNS if c != "date_key")
 
 
-def archive_transactions(spark: SparkSession, fact_path: str, archive_path: str, next_fact_path: str,
-                         condition: Column) -> DataFrame:
+def archive_transactions(fact: DataFrame, archive_path: str, next_fact_path: str, condition: Column) -> DataFrame:
     """Move fact rows where ``condition`` holds into the archive, then write the fact without them.
 
     Step 1 appends matching rows whose id is not archived yet, so a repeated
     run adds nothing twice. Step 2 writes the next fact state without every
     archived id. A stop between the steps is repaired by running again.
     """
-    fact = read_table(spark, fact_path)
+    spark = fact.sparkSession
     matched, _ = split_where(fact, condition)
     if path_exists(spark, archive_path):
         done = read_table(spark, archive_path).select("transaction_id")
@@ -57,23 +57,24 @@ def new_fact_rows(spark: SparkSession, rows: Sequence[dict], as_of: dt.datetime)
     return df.withColumn("date_key", date_key(F.col("transaction_ts")))
 
 
-def insert_transactions_with_stubs(spark: SparkSession, paths: dict[str, str], rows: DataFrame) -> DataFrame:
-    """Append key-only company and card rows for unknown keys, then the fact rows, then new dates.
+def insert_transactions(wh: Warehouse, rows: DataFrame) -> DataFrame:
+    """Add key-only company and card rows for unknown keys, then the fact rows, then their missing dates.
 
-    ``paths`` names the star tables ('dim_companies', 'dim_cards', 'dim_date',
-    'fact_transactions'). Returns one row per stub added.
+    Rows whose id the fact holds already are left out, so a repeated run adds
+    nothing. The cost is one look through the fact's ids; no table is
+    rewritten. Returns one row per stub added.
     """
-    companies = read_table(spark, paths["dim_companies"])
-    cards = read_table(spark, paths["dim_cards"])
-    company_stubs = parent_stubs(companies, "company_id", rows, "company_id").checkpoint(eager=True)
-    card_stubs = parent_stubs(cards, "card_id", rows, "card_id").checkpoint(eager=True)
-    append_rows(company_stubs, paths["dim_companies"], companies.columns)
-    append_rows(card_stubs, paths["dim_cards"], cards.columns)
-    append_rows(rows, paths["fact_transactions"], FACT_COLUMNS)
-    dates = read_table(spark, paths["dim_date"])
-    new_days = (rows.select(F.to_date("transaction_ts").alias("full_date")).where(F.col("full_date").isNotNull())
-                .distinct().join(dates.select("full_date"), "full_date", "left_anti"))
-    new_dates = new_days.select(*[c.alias(n) for n, c in date_parts(F.col("full_date")).items()]).checkpoint(eager=True)
-    append_rows(new_dates, paths["dim_date"], dates.columns)
-    return company_stubs.select(F.lit("dim_companies").alias("table_name"), F.col("company_id").alias("key_value")) \
-        .unionByName(card_stubs.select(F.lit("dim_cards").alias("table_name"), F.col("card_id").alias("key_value")))
+    ids = rows.select("transaction_id")
+    known = wh.table("star/fact_transactions").select("transaction_id").join(ids, "transaction_id", "left_semi")
+    new = rows.join(known, "transaction_id", "left_anti").checkpoint()
+    stubs = []
+    for table, key in (("dim_companies", "company_id"), ("dim_cards", "card_id")):
+        added = parent_stubs(wh.table(f"star/{table}"), key, new, key).checkpoint()
+        wh.append(f"star/{table}", added)
+        stubs.append(added.select(F.lit(table).alias("table_name"), F.col(key).alias("key_value")))
+    days = new.select(F.to_date("transaction_ts").alias("full_date")).where(F.col("full_date").isNotNull()).distinct()
+    missing = days.join(wh.table("star/dim_date").select("full_date"), "full_date", "left_anti")
+    dates = missing.select(*[c.alias(n) for n, c in date_parts(F.col("full_date")).items()]).checkpoint()
+    wh.append("star/fact_transactions", new)
+    wh.append("star/dim_date", dates)
+    return stubs[0].unionByName(stubs[1])

@@ -500,13 +500,6 @@ SELECT card_id, user_id, CASE WHEN card_id = 'CcU-1000' THEN 'ZZ0012345678901234
 
 DROP_CARD_NUMBER_SQL = _with("SELECT card_id, user_id, iban, pin, cvv, track1, track2, expiring_date FROM dim_cards")
 
-INSERT_TRANSACTION_WITH_STUBS_SQL = """
-SELECT 'dim_companies' AS table_name, 'b-9999999999' AS key_value
-WHERE 'b-9999999999' NOT IN (SELECT company_id FROM companies_raw)
-UNION ALL
-SELECT 'dim_cards', 'CcU-9999999999' WHERE 'CcU-9999999999' NOT IN (SELECT id FROM credit_cards_raw)
-"""
-
 BRONZE_LOAD_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, count(*) AS rows_read, count(*) AS rows_written FROM {t}"
     for t in ("transactions_raw", "companies_raw", "american_users", "european_users", "credit_cards_raw",
@@ -753,7 +746,6 @@ ORACLES = {
     "archive_transactions": ARCHIVE_TRANSACTIONS_SQL,
     "update_card_iban": UPDATE_CARD_IBAN_SQL,
     "drop_card_number": DROP_CARD_NUMBER_SQL,
-    "insert_transaction_with_stubs": INSERT_TRANSACTION_WITH_STUBS_SQL,
     "transactions_stream_ingest": SILVER_TRANSACTIONS_SQL,
     "transactions_incremental_merge": SILVER_TRANSACTIONS_SQL,
     "streaming_daily_sales": DAILY_SALES_SQL,

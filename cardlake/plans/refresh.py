@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.plans import aggregates, layers, reports
+from cardlake.plans import layers, reports
 from cardlake.plans.warehouse import Warehouse
 from cardlake.schemas import RAW_TABLES
 from cardlake.sources.tables import list_names, publish_view, read_table, write_text_file
@@ -82,7 +82,7 @@ def refresh_all(wh: Warehouse) -> DataFrame:
         "gold_transactions": wh.table("gold/transactions"),
         "gold_transaction_lines": wh.table("gold/transaction_lines"),
         "gold_product_sales": wh.table("gold/product_sales"),
-        "daily_sales_materialize": aggregates.read_daily_sales(spark, wh.path("gold/daily_sales")),
+        "daily_sales_materialize": wh.table("gold/daily_sales"),
         **views,
     })
     counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cardlake.sources.exports import load_export
-from cardlake.sources.tables import read_table
+from cardlake.sources.tables import read_table, write_table
 
 Builder = Callable[["Warehouse"], None]
 
@@ -54,6 +54,7 @@ class Warehouse:
         self._copies: dict[str, str] = {}
         self._built: set[str] = set()
         self._replaced: dict[str, str] = {}
+        self._added: dict[str, list[str]] = {}
         self._frames: dict[str, DataFrame] = {}
 
     def raw(self, table: str) -> DataFrame:
@@ -62,13 +63,35 @@ class Warehouse:
             return read_table(self.spark, self._copies[table])
         return load_export(self.spark, self.source_dir, table, self.fmt)
 
+    def fork(self, root: str) -> Warehouse:
+        """A warehouse that starts with this one's tables and writes its own changes to ``root``."""
+        other = Warehouse(self.spark, self.source_dir, root, self.fmt)
+        other._copies = dict(self._copies)
+        other._built = set(self._built)
+        other._replaced = {name: self.path(name) for name in self._built}
+        other._added = {name: list(paths) for name, paths in self._added.items()}
+        other._frames = dict(self._frames)
+        return other
+
     def path(self, name: str) -> str:
-        """Where the table's current state lies."""
+        """Where the table was last written in full."""
         return self._replaced.get(name, f"{self.root}/{name}")
 
+    def paths(self, name: str) -> list[str]:
+        """The folders that together hold the table's current rows."""
+        return [self.path(name), *self._added.get(name, [])]
+
     def replace(self, name: str, path: str) -> None:
         """Make a completely written ``path`` the table's current state; the old files stay readable."""
         self._replaced[name] = path
+        self._added.pop(name, None)
+        self.mark_built(name)
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table. They get a folder of their own, so the table's other files stay as they are."""
+        path = f"{self.root}/{name}-added-{uuid.uuid4().hex[:8]}"
+        write_table(rows.select(*self.table(name).columns), path)
+        self._added.setdefault(name, []).append(path)
         self.mark_built(name)
 
     def ensure(self, name: str) -> None:
@@ -103,6 +126,8 @@ class Warehouse:
                 self._replaced.pop(n)
             self._replaced.update(before)
             raise
+        for n in together:
+            self._added.pop(n, None)
         self.mark_built(*together)
 
     def derive_from(self, copies: Mapping[str, str]) -> None:
@@ -114,6 +139,7 @@ class Warehouse:
         self._copies.update(copies)
         self._built.clear()
         self._frames.clear()
+        self._added.clear()
         self._replaced = {f"bronze/{table}": path for table, path in self._copies.items()}
         self._built.update(self._replaced)
 
@@ -125,5 +151,5 @@ class Warehouse:
         """
         self.ensure(name)
         if name not in self._frames:
-            self._frames[name] = read_table(self.spark, self.path(name), READ_SCHEMAS.get(name))
+            self._frames[name] = read_table(self.spark, self.paths(name), READ_SCHEMAS.get(name))
         return self._frames[name]

@@ -1,7 +1,7 @@
 """Writing and reading the library's Parquet tables.
 
 Parquet tables cannot be updated in place, so every change writes the next
-state of a table to its location in full, or replaces whole partitions.
+state of a table to a new location, or adds files to it.
 """
 
 from __future__ import annotations
@@ -26,12 +26,6 @@ def append_rows(df: DataFrame, path: str, columns: Sequence[str]) -> None:
     df.select(*columns).write.mode("append").parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace only the partitions present in ``df``; all others stay as they are."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
-
-
 def write_day_clustered(df: DataFrame, path: str, day: str, cluster_by: str, unique: str) -> None:
     """One partition folder per day, rows ordered by ``cluster_by`` inside each file.
 
@@ -44,29 +38,12 @@ def write_day_clustered(df: DataFrame, path: str, day: str, cluster_by: str, uni
     laid_out.write.mode("overwrite").partitionBy(day).parquet(path)
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_table(spark: SparkSession, path: str | Sequence[str], schema: StructType | None = None) -> DataFrame:
+    """Read a Parquet table from its folder, or from the folders that together hold it."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
-def read_partitions_from(spark: SparkSession, path: str, column: str, first: str,
-                         schema: StructType | None = None) -> DataFrame:
-    """Read only the partition folders ``column=value`` with value >= ``first``.
-
-    One listing of the table's top folder picks the partitions (their names
-    sort like their ISO dates), so neither the other folders' files nor their
-    rows are touched.
-    """
-    prefix = f"{column}="
-    chosen = [n for n in list_names(spark, path) if n.startswith(prefix) and n[len(prefix):] >= first]
-    reader = spark.read.option("basePath", path)
-    if schema is not None:
-        reader = reader.schema(schema)
-    if not chosen:
-        return reader.parquet(path).limit(0)
-    return reader.parquet(*[f"{path}/{n}" for n in chosen])
+    return reader.parquet(*([path] if isinstance(path, str) else path))
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -82,15 +59,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def remove_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library wrote earlier in the same run (never an input)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file (used by restartable jobs to record finished steps)."""
     jvm = spark.sparkContext._jvm

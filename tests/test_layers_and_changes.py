@@ -80,33 +80,53 @@ def test_redate_spreads_days(spark, wh):
     assert moved.exceptAll(again).count() == 0
 
 
-def test_partial_refresh_equals_full_rebuild(spark, wh, scratch):
-    gold = wh.table("gold/transactions")
-    target = os.path.join(scratch, "daily")
-    aggregates.materialize_daily_sales(gold, target)
-    day = dt.date(2020, 6, 15)
-    changed = gold.where(F.col("transaction_date") != F.lit(day))
-    aggregates.refresh_daily_sales(changed, target, [day, dt.date(2030, 1, 1)])
-    full = reports.daily_sales(changed)
-    stored = aggregates.read_daily_sales(spark, target)
-    assert stored.exceptAll(full).count() == 0 and full.exceptAll(stored).count() == 0
-    assert stored.where(F.col("sales_date") == F.lit(day)).count() == 0
+def test_refresh_changes_exactly_the_given_days(spark, wh, scratch):
+    """Two days of one month lose their transactions; each keeps its stored total until its own refresh."""
+    own = wh.fork(scratch)
+    first, second = dt.date(2020, 6, 15), dt.date(2020, 6, 16)
+    before = {r.sales_date: r.total_sales for r in own.table("gold/daily_sales").collect()}
+    own.ensure("gold/transactions")
+    gold = own.table("gold/transactions").where(~F.col("transaction_date").isin(first, second))
+    write_table(gold, f"{scratch}/changed", ["transaction_date"])
+    own.replace("gold/transactions", f"{scratch}/changed")
+    for days, gone in (([first, "2030-01-01"], {first}), ([second], {first, second})):
+        aggregates.refresh_daily_sales(own, days)
+        stored = {r.sales_date: r.total_sales for r in own.table("gold/daily_sales").collect()}
+        assert gone <= set(before) and stored == {d: v for d, v in before.items() if d not in gone}
 
 
 def test_archive_is_restartable(spark, wh, scratch):
-    wh.ensure("star/fact_transactions")
-    fact_path = wh.path("star/fact_transactions")
+    fact = wh.table("star/fact_transactions")
     cond = F.col("transaction_ts") < F.lit(dt.datetime(2016, 1, 1))
     archive, nxt = os.path.join(scratch, "archive"), os.path.join(scratch, "next")
-    maintenance.archive_transactions(spark, fact_path, archive, nxt, cond)
-    again = maintenance.archive_transactions(spark, fact_path, archive, nxt, cond)
-    fact = read_table(spark, fact_path)
+    maintenance.archive_transactions(fact, archive, nxt, cond)
+    again = maintenance.archive_transactions(fact, archive, nxt, cond)
     remaining = read_table(spark, nxt)
     assert again.count() == fact.where(cond).count()
     assert remaining.count() + again.count() == fact.count()
     assert remaining.join(again, "transaction_id").count() == 0
 
 
+def test_inserted_transactions_reach_fact_dimensions_and_dates_once(spark, wh, scratch):
+    """Made-up rows: one with unknown keys on a new day, one with known keys, one whose id the fact holds."""
+    own = wh.fork(scratch)
+    held = own.table("star/fact_transactions").where("card_id is not null and company_id is not null").first()
+    known = {"card_id": own.table("star/dim_cards").first().card_id, "company_id": own.table("star/dim_companies").first().company_id}
+    rows = maintenance.new_fact_rows(spark, [
+        {"transaction_id": "new-1", "card_id": "CcU-none", "company_id": "b-none"}, {"transaction_id": "new-2", **known},
+        {"transaction_id": held.transaction_id, "card_id": "CcU-other"},
+    ], dt.datetime(2031, 5, 6, 7))
+    tables = ("fact_transactions", "dim_companies", "dim_cards", "dim_date")
+    before, files = {t: own.table(f"star/{t}").count() for t in tables}, files_under(wh.root)
+    stubs = {tuple(r) for r in maintenance.insert_transactions(own, rows).collect()}
+    assert stubs == {("dim_companies", "b-none"), ("dim_cards", "CcU-none")}
+    assert maintenance.insert_transactions(own, rows).isEmpty()
+    gained = {t: own.table(f"star/{t}").count() - before[t] for t in tables}
+    assert gained == {"fact_transactions": 2, "dim_companies": 1, "dim_cards": 1, "dim_date": 1}
+    assert own.table("star/dim_date").where("full_date = '2031-05-06'").count() == 1
+    assert files_under(wh.root) == files and wh.table("star/dim_cards").count() == before["dim_cards"]
+
+
 def test_update_and_drop_leave_other_rows(spark, wh):
     cards = wh.table("star/dim_cards")
     updated = maintenance.update_card_iban(cards, [("CcU-1000", "ZZ00123456789012345678"), ("nope", "x")])
