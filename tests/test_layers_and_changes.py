@@ -241,6 +241,22 @@ def test_a_stop_while_writing_loses_and_repeats_nothing(spark, data_root, scratc
     assert_store_equals_batch(store, raw)
 
 
+def test_a_running_stream_takes_in_files_as_they_land(spark, data_root, scratch):
+    raw = with_conflicts(load_export(spark, f"{data_root}/odd", "transactions_raw"))
+    first, second = (p.checkpoint() for p in raw.randomSplit([1.0, 1.0], seed=5))
+    first.write.parquet(f"{scratch}/export")
+    store = SilverStore(spark, f"{scratch}/store")
+    running = store.follow(raw_transaction_stream(spark, f"{scratch}/export"), every="1 second")
+    try:
+        second.write.mode("append").parquet(f"{scratch}/export")
+        for query in running:
+            query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    assert_store_equals_batch(store, raw)
+
+
 def test_streams_and_refreshed_tables_follow_an_export_in_several_files(spark, data_root, scratch):
     """A folder of part files is read like one file, and a changed export changes every table built from it."""
     export = os.path.join(scratch, "export")
