@@ -4,8 +4,10 @@ A window is a fixed number of consecutive words. Every window is hashed, and
 the hashes are dealt out to shards, where equal ones meet: all but the first
 occurrence are repeats. What they cover is written back as spans, sorted by
 document, which the workers map into memory when they read the texts again.
-Texts themselves are never shuffled, and a passage that very many documents
-share costs its shard eight bytes for each time it occurs.
+Texts themselves are never shuffled. Of the windows that a task holds at a
+time, only the first of each hash goes to a shard; the others are repeats
+already. So a passage that very many documents share reaches its shard once
+for each million windows or so, not each time it occurs.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,40 +51,84 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return total * np.uint64(_FACTOR)
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """Numbers as bytes, all first bytes before all second ones: the zeros of small numbers meet and compress well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _numbers(planes: bytes, kind: str) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _pack(keys: np.ndarray, starts: np.ndarray) -> tuple[bytes, bytes, bytes]:
+    """Windows sorted by document: the documents' ids, how many windows each has, and the steps between their starts."""
+    new = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    steps = np.diff(starts.astype(np.int64), prepend=0)
+    steps[new] = starts[new]
+    return (_planes(np.diff(keys[new], prepend=0).astype("<i8")), _planes(np.diff(np.r_[new, len(keys)]).astype("<i4")),
+            _planes(steps.astype("<i4")))
+
+
+def _unpack(keys: bytes, counts: bytes, steps: bytes) -> tuple[np.ndarray, np.ndarray]:
+    counts, steps = _numbers(counts, "<i4"), _numbers(steps, "<i4").astype(np.int64)
+    new, total = np.cumsum(counts) - counts, np.cumsum(steps)
+    return np.repeat(np.cumsum(_numbers(keys, "<i8")), counts), (total - np.repeat(total[new] - steps[new], counts)).astype(np.uint32)
+
+
+def _groups(numbers: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """Each number with the places where it stands."""
+    order = np.argsort(numbers, kind="stable")
+    return [(int(numbers[p[0]]), p) for p in np.split(order, np.flatnonzero(np.diff(numbers[order])) + 1) if len(p)]
+
+
+def _recurring(values: np.ndarray) -> np.ndarray:
+    """Which values occur more than once."""
+    order, again = np.argsort(values), np.zeros(len(values), bool)
+    same = values[order[1:]] == values[order[:-1]]
+    again[order[1:][same]] = again[order[:-1][same]] = True
+    return again
+
+
+def _first_and_later(values: np.ndarray, keys: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of each hash's first window, and of those that repeat it; rows that repeat an id do not repeat themselves."""
+    order = np.lexsort((starts, keys, values))
+    values, keys, starts = values[order], keys[order], starts[order]
+    new = np.r_[True, values[1:] != values[:-1]][:len(values)]
+    first = np.flatnonzero(new)[np.cumsum(new) - 1]
+    return order[new], order[(keys != keys[first]) | (starts != starts[first])]
+
+
 def _deal(size: int, bits: int):
-    """Hand on the windows of documents: by shard, with the documents they come from and their starts."""
+    """Hand on the windows of documents: of each hash the first by shard, the others, as known repeats, by bucket without hashes."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys: list[int] = []
-        hashes: list[np.ndarray] = []
+        found: list[tuple[int, np.ndarray]] = []
 
         def chunk() -> pa.RecordBatch:
-            lengths = [len(h) for h in hashes]
-            values, owner = np.concatenate(hashes), np.repeat(np.arange(len(keys)), lengths)
+            found.sort(key=lambda x: x[0])  # steps between sorted ids are small
+            lengths = [len(h) for _, h in found]
+            values, keys = np.concatenate([h for _, h in found]), np.repeat(np.array([k for k, _ in found], np.int64), lengths)
             starts = np.concatenate([np.arange(n, dtype=np.uint32) for n in lengths])
-            shard = (values >> np.uint64(64 - bits)).astype(np.int32)
-            order = np.argsort(shard, kind="stable")
-            cuts = np.searchsorted(shard[order], np.arange((1 << bits) + 1))
-            parts = [order[a:b] for a, b in zip(cuts, cuts[1:]) if b > a]
-            names = np.array(keys, np.int64)
-            # Steps from one start to the next are small numbers, which compress well.
-            steps = [np.diff(starts[p].astype(np.int64), prepend=0).astype("<i4").tobytes() for p in parts]
-            counts = [np.bincount(owner[p], minlength=len(keys)).astype("<i4").tobytes() for p in parts]
-            return pa.RecordBatch.from_arrays([
-                pa.array([shard[p[0]] for p in parts], pa.int32()), pa.array([values[p].tobytes() for p in parts], pa.binary()),
-                pa.array([names.tobytes()] * len(parts), pa.binary()), pa.array(counts, pa.binary()), pa.array(steps, pa.binary())],
-                ["shard", "hashes", "keys", "counts", "steps"])
+            again = np.flatnonzero(once := _recurring(values))
+            first, later = _first_and_later(values[again], keys[again], starts[again])
+            np.logical_not(once, out=once)
+            once[again[first]] = True
+            once, later = np.flatnonzero(once), np.sort(again[later])
+            rows = [(shard, values[own].tobytes(), *_pack(keys[own], starts[own]))
+                    for shard, p in _groups((values[once] >> np.uint64(64 - bits)).astype(np.int32)) for own in [once[p]]]
+            rows += [(bucket, None, *_pack(keys[own], starts[own])) for bucket, p in _groups(_bucket(keys[later], bits)) for own in [later[p]]]
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32(), *[pa.binary()] * 4])],
+                                              ["shard", "hashes", "keys", "counts", "steps"])
 
         held = 0
         for batch in batches:
             for key, text in zip(batch.column(0), batch.column(1)):
-                found = window_hashes(word_hashes(text.as_py().split()), size)
-                if len(found):
-                    keys.append(key.as_py())
-                    hashes.append(found)
-                    held += len(found)
+                hashes = window_hashes(word_hashes(text.as_py().split()), size)
+                if len(hashes):
+                    found.append((key.as_py(), hashes))
+                    held += len(hashes)
                 if held >= _CHUNK:
                     yield chunk()
-                    keys, hashes, held = [], [], 0
+                    found, held = [], 0
         if held:
             yield chunk()
 
@@ -89,35 +136,26 @@ def _deal(size: int, bits: int):
 
 
 def _repeats(bits: int):
-    """Of one shard, all windows but the first occurrence of each, by bucket of their document."""
+    """Of one shard, all windows but the first occurrence of each, by bucket of their document; known repeats pass."""
     def repeats(shard: pa.Table) -> pa.Table:
+        known = pc.is_null(shard.column("hashes"))
+        passed, shard = shard.filter(known), shard.filter(pc.invert(known))
+        passed = passed.select(["shard", "keys", "counts", "steps"]).rename_columns(["bucket", "keys", "counts", "steps"])
         values = np.frombuffer(b"".join(shard.column("hashes").to_pylist()), "<u8")
-        order = np.argsort(values)
-        same = values[order[1:]] == values[order[:-1]]
-        again = np.zeros(len(values), bool)  # windows that occur more than once; only for these is the rest unpacked
-        again[order[1:][same]] = again[order[:-1][same]] = True
-        del order, same
-        keys, starts, at = [], [], 0
+        again = _recurring(values)  # only of these the rest is kept
+        keys, starts, at = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)], 0
         for row in zip(*(shard.column(c) for c in ("keys", "counts", "steps"))):
-            k, n, s = (np.frombuffer(x.as_py(), t) for x, t in zip(row, ("<i8", "<i4", "<i4")))
+            k, s = _unpack(*(x.as_py() for x in row))
             own, at = again[at:at + len(s)], at + len(s)
-            keys.append(np.repeat(k, n)[own])
-            starts.append(np.cumsum(s, dtype=np.int64)[own].astype(np.uint32))
-        values, keys, starts = values[again], np.concatenate(keys), np.concatenate(starts)
-        order = np.lexsort((starts, keys, values))
-        values, keys, starts = values[order], keys[order], starts[order]
-        new = np.r_[True, values[1:] != values[:-1]] if len(values) else np.zeros(0, bool)
-        first = np.flatnonzero(new)[np.cumsum(new) - 1] if len(values) else order
-        later = (keys != keys[first]) | (starts != starts[first])  # rows that repeat an id do not repeat themselves
+            keys.append(k[own])
+            starts.append(s[own])
+        keys, starts = np.concatenate(keys), np.concatenate(starts)
+        _, later = _first_and_later(values[again], keys, starts)
         keys, starts = keys[later], starts[later]
-        bucket = _bucket(keys, bits)
-        order = np.lexsort((starts, keys, bucket))
-        keys, starts, bucket = keys[order], starts[order], bucket[order]
-        cuts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]) if len(bucket) else []
-        ends = [*cuts[1:], len(bucket)]
-        return pa.table({"bucket": pa.array(bucket[cuts] if len(bucket) else [], pa.int32()),
-                         "keys": pa.array([keys[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary()),
-                         "starts": pa.array([starts[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary())})
+        order = np.lexsort((starts, keys))
+        keys, starts = keys[order], starts[order]
+        rows = [(bucket, *_pack(keys[p], starts[p])) for bucket, p in _groups(_bucket(keys, bits))]
+        return pa.concat_tables([passed, pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate(passed.schema.types)], passed.schema.names)])
 
     return repeats
 
@@ -129,7 +167,8 @@ def _bucket(keys: np.ndarray, bits: int) -> np.ndarray:
 def _spans(size: int, arrays: SharedArrays):
     """Join the repeats of one bucket's documents to spans and write them."""
     def spans(rows: pa.Table) -> pa.Table:
-        keys, starts = (np.frombuffer(b"".join(rows.column(c).to_pylist()), t) for c, t in (("keys", "<i8"), ("starts", "<u4")))
+        windows = [_unpack(*(x.as_py() for x in row)) for row in zip(*(rows.column(c) for c in ("keys", "counts", "steps")))]
+        keys, starts = (np.concatenate(x) for x in zip(*windows))
         order = np.lexsort((starts, keys))
         keys, starts = keys[order], starts[order].astype(np.int64)
         new = np.r_[True, (keys[1:] != keys[:-1]) | (starts[1:] > starts[:-1] + size)]
@@ -158,7 +197,7 @@ def without_repeats(documents: DataFrame, size: int = 20, key: str = "doc_id", t
     rows = documents.select(name.alias("key"), utf8(text).alias("text"))
     bits = shard_bits(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0, each=1 << 24)
     dealt = rows.mapInArrow(_deal(size, bits), "shard int, hashes binary, keys binary, counts binary, steps binary")
-    later = dealt.groupBy("shard").applyInArrow(_repeats(bits), "bucket int, keys binary, starts binary")
+    later = dealt.groupBy("shard").applyInArrow(_repeats(bits), "bucket int, keys binary, counts binary, steps binary")
     arrays = SharedArrays(f"{scratch_folder(documents.sparkSession)}/spans-{uuid.uuid4().hex}")
     written = stored(later.groupBy("bucket").applyInArrow(_spans(size, arrays), "bucket int"), "buckets")
     buckets = frozenset(r.bucket for r in written.collect())  # 2 ** bits at most

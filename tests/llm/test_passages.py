@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from cardlake.llm import passages
 
@@ -52,3 +53,19 @@ def test_ids_that_are_missing_or_repeated_and_an_empty_table(spark):
     assert {(r.doc_id, r.f.n_removed) for r in found} == {(None, 4), (1, 0)}
     none = docs.limit(0)
     assert none.select(passages.without_repeats(none, 3)).collect() == []
+
+
+def handed_on(texts, size, bits):
+    """What one task hands on for documents with the ids 0, 1, 2, ..."""
+    batch = pa.record_batch({"key": pa.array(range(len(texts)), pa.int64()), "text": pa.array([t.encode() for t in texts])})
+    return pa.Table.from_batches(passages._deal(size, bits)(iter([batch])))
+
+
+def test_short_documents_in_many_shards_stay_small():
+    texts = [" ".join(f"{i}-{k}" for k in range(30)) for i in range(3000)]
+    assert handed_on(texts, 20, 11).nbytes < 100 * 11 * len(texts)
+
+
+def test_a_passage_in_all_documents_reaches_its_shard_once():
+    found = handed_on(["a b c d e"] * 500, 5, 4)
+    assert [len(h) for h in found.column("hashes").to_pylist() if h] == [8]
