@@ -37,11 +37,12 @@ def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each SimHash group; rows that share a doc_id stay or go together."""
-    found = simhash.near_copies(docs, size=3, radius=2)
-    stays = F.max(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    gone = found.groupBy("doc_id").agg(stays.alias("_stays")).where("not _stays").select(F.col("doc_id").alias("_id"))
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    """Keep one document of each SimHash group: the one with the smallest doc_id; those without an id come last."""
+    order = F.struct(F.col("doc_id").isNull().alias("nameless"), F.col("doc_id").alias("id"), F.monotonically_increasing_id().alias("row"))
+    rows = stored(docs.withColumn("_row", order), "rows")
+    found = simhash.near_copies(rows, key="_row", size=3, radius=2)
+    gone = found.where("_row.row <> component_id.row").select(F.col("_row.row").alias("_gone"))
+    return rows.join(gone, F.col("_row.row") == F.col("_gone"), "left_anti").drop("_row")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

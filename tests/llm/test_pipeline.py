@@ -25,6 +25,14 @@ def test_each_stage_keeps_the_columns_and_the_right_rows(spark):
     assert set(left["source mixing"]) <= {0, 1, 6, 8}
 
 
+def test_near_copies_without_an_id_or_with_a_repeated_one(spark):
+    rows = [(None, STORY), (None, STORY.upper()), (None, "nameless text here"), (None, "Nameless text here"),
+            (7, STORY.upper()), (7, "yet another text"), (9, "Yet another text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = pipeline.without_near_copies(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in left) == [(0, "nameless text here"), (7, STORY.lower()), (7, "yet another text")]
+
+
 def test_stages_take_an_empty_table(spark):
     for _, stage in pipeline.STAGES:
         assert stage(spark, spark.createDataFrame([], COLUMNS), "").collect() == []
