@@ -49,10 +49,12 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     """Repeat or leave out documents so that the sources reach their target weights.
 
     A document that the mix takes in part is taken whole if that part is at
-    least half of it.
+    least half of it. Documents are told apart by id and text, so that those
+    without an id, or with the same one, are not all taken or left together.
     """
-    _, plan = mixing.mix(docs, weights=(3, 1, 2), share=1.5, repeats=2)
-    rows = mixing.take(docs.select("doc_id", "source", F.struct("*").alias("_row")), plan)
+    named = docs.withColumn("_name", F.xxhash64("doc_id", "text"))
+    _, plan = mixing.mix(named, weights=(3, 1, 2), share=1.5, repeats=2, key="_name")
+    rows = mixing.take(named.select("_name", "source", F.struct(*docs.columns).alias("_row")), plan, key="_name")
     times = F.array_repeat(F.lit(0), F.floor(F.col("copies") + 0.5).cast("int"))
     return rows.select("_row", F.explode(times)).select("_row.*")
 

@@ -33,6 +33,13 @@ def test_near_copies_without_an_id_or_with_a_repeated_one(spark):
     assert sorted((r.doc_id or 0, r.text.lower()) for r in left) == [(0, "nameless text here"), (7, STORY.lower()), (7, "yet another text")]
 
 
+def test_sources_without_ids_meet_their_targets(spark):
+    rows = [(None, f"text {i} of {s}", s) for s in "abc" for i in range(300)]
+    mixed = pipeline.mixed_sources(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "")
+    taken = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
+    assert taken == {"a": 600, "b": 250, "c": 500}
+
+
 def test_stages_take_an_empty_table(spark):
     for _, stage in pipeline.STAGES:
         assert stage(spark, spark.createDataFrame([], COLUMNS), "").collect() == []
