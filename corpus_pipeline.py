@@ -20,8 +20,10 @@ from cardlake.sources.scratch import stored
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a language: NULL texts and texts without a letter."""
     model = language.learn(docs.where(~held_out("doc_id", 4)))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_found", language.identify(spark, "text", model))
-    return found.where(F.col("_found.language") != language.UNKNOWN).drop("_found") if model.languages else docs
+    return found.where(F.col("_found.language") != language.UNKNOWN).drop("_found")
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -40,6 +40,12 @@ def test_sources_without_ids_meet_their_targets(spark):
     assert taken == {"a": 600, "b": 250, "c": 500}
 
 
+def test_texts_without_a_letter_go_even_if_no_language_is_known(spark):
+    rows = [(1, "words", None), (2, None, None), (3, "", None), (4, "12 + 3", None), (5, "é", None), (6, None, "en")]
+    left = pipeline.known_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "").collect()
+    assert sorted(r.doc_id for r in left) == [1, 5]
+
+
 def test_stages_take_an_empty_table(spark):
     for _, stage in pipeline.STAGES:
         assert stage(spark, spark.createDataFrame([], COLUMNS), "").collect() == []
