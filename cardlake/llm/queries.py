@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.llm import exact_dedup, language, language_model, mixing, nearest, packing, passages, quality, simhash, token_counts
+from cardlake.llm import exact_dedup, language, language_model, mixing, nearest, packing, passages, quality, shingle_copies, simhash, token_counts
 from cardlake.llm.text import held_out, read
 from cardlake.sources.scratch import stored
 
@@ -92,3 +92,8 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     model = language_model.learn(documents.where("not held_out"))
     scored = documents.select("doc_id", "held_out", language_model.likelihood("text", model).alias("found"))
     return scored.select("doc_id", "held_out", "found.*")
+
+
+def shingle_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents linked by sharing at least 85 % of their five-word shingles, and which of each group stays."""
+    return shingle_copies.near_copies(read(spark, folder, "documents"), size=5, percent=85)
