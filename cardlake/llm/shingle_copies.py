@@ -25,6 +25,7 @@ from pyspark.sql.functions import arrow_udf
 from cardlake.llm.passages import window_hashes, word_hashes
 from cardlake.llm.text import slices, utf8
 from cardlake.operators.components import connected_components
+from cardlake.operators.membership import likely_members
 from cardlake.sources.scratch import stored
 
 SHORT, KEYS = 3, 10  # minimum hashes in a short key, and short keys in each of the two collections
@@ -154,7 +155,8 @@ def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", s
     dealt = _in_blocks(groups)
     # The text is fetched once for each set; a copy under the same key would do as well.
     wanted = groups.select("node", F.col("first.id").alias("_id"), F.col("first.digest").alias("_digest"))
-    texts = given.withColumn("digest", digest).join(wanted, F.col("_key").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest")))
+    texts = likely_members(given.withColumn("digest", digest), "digest", wanted.select("_digest"))
+    texts = texts.join(wanted, F.col("_key").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest")))
     texts = texts.groupBy("node").agg(F.first(utf8("_text")).alias("text"))
     met = dealt.select("node", "component", "one", "two").join(texts, "node")
     links = stored(met.groupBy("component", "one", "two").applyInArrow(_compare(size, percent), "src long, dst long"), "links")
