@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.operators import quality
-from cardlake.plans import aggregates, card_use, catalog, layers, maintenance, reports, sales_insight, star, users
+from cardlake.plans import aggregates, baskets, card_time, card_use, catalog, hotspots, layers, maintenance, networks, reports, sales_insight, star, users
 from cardlake.plans.warehouse import Warehouse
 from cardlake.schemas import DECLARED_LENGTHS, RAW_TABLES, RECEIPT_SCHEMA
 from cardlake.session import checkpoint_root, lasting_root
@@ -242,6 +242,31 @@ def decline_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return card_use.decline_features(warehouse(spark, source_dir).table("gold/transactions"))
 
 
+def card_sessions(spark: SparkSession, source_dir: str, pause: int = 30) -> DataFrame:
+    return card_time.card_sessions(warehouse(spark, source_dir).table("gold/transactions"), pause)
+
+
+def card_lifetimes(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF_TIME.date()) -> DataFrame:
+    return card_time.card_lifetimes(warehouse(spark, source_dir).table("gold/transactions"), as_of)
+
+
+def spending_hotspots(spark: SparkSession, source_dir: str, radius_km: float = 25, min_payments: int = 10) -> DataFrame:
+    return hotspots.spending_hotspots(warehouse(spark, source_dir).table("gold/transactions"), radius_km, min_payments)
+
+
+def frequent_baskets(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = warehouse(spark, source_dir)
+    return baskets.frequent_baskets(wh.table("gold/transactions"), wh.table("silver/products"))
+
+
+def company_lookalikes(spark: SparkSession, source_dir: str, min_similarity: float = 0.1) -> DataFrame:
+    return networks.company_lookalikes(warehouse(spark, source_dir).table("gold/transactions"), min_similarity)
+
+
+def company_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    return networks.company_rank(warehouse(spark, source_dir).table("gold/transactions"))
+
+
 def classify_users_by_pattern(spark: SparkSession, source_dir: str) -> DataFrame:
     return users.classify_users(warehouse(spark, source_dir).table("silver/users"))
 

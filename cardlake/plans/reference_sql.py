@@ -670,8 +670,50 @@ SELECT user_id, name, surname, phone, email,
 FROM users""")
 
 
+CARD_SESSIONS_SQL = _with("""
+, p AS (SELECT *, transaction_ts - lag(transaction_ts) OVER w < INTERVAL 30 MINUTE AS goes_on FROM gold WHERE card_id IS NOT NULL
+        WINDOW w AS (PARTITION BY card_id ORDER BY transaction_ts, transaction_id)),
+s AS (SELECT *, count(*) FILTER (goes_on IS NOT TRUE) OVER (PARTITION BY card_id ORDER BY transaction_ts, transaction_id ROWS UNBOUNDED PRECEDING) AS session FROM p)
+SELECT card_id, min(transaction_ts) AS session_start, max(transaction_ts) AS session_end, count(*) AS attempts,
+       count(*) FILTER (declined) AS declined, count(DISTINCT business_id) AS companies,
+       CAST(coalesce(sum(amount) FILTER (NOT declined), 0) AS DECIMAL(38,2)) AS accepted_total
+FROM s GROUP BY card_id, session""")
+
+CARD_LIFETIMES_SQL = _with("""
+, l AS (SELECT max(transaction_date) - min(transaction_date) AS days, DATE '2025-01-01' - max(transaction_date) > 365 AS over
+        FROM gold WHERE card_id IS NOT NULL AND transaction_date < DATE '2025-01-01' GROUP BY card_id),
+a AS (SELECT e.days, (SELECT count(*) FROM l WHERE l.days >= e.days) AS at_risk, e.ended
+      FROM (SELECT days, count(*) AS ended FROM l WHERE over GROUP BY days) e)
+SELECT CAST(days AS INTEGER) AS days, at_risk, ended, product(1 - ended / at_risk) OVER (ORDER BY days) AS survival FROM a""")
+
+COMPANY_LOOKALIKES_SQL = _with("""
+, c AS (SELECT DISTINCT business_id, user_id FROM gold WHERE NOT declined AND user_id IS NOT NULL),
+n AS (SELECT business_id, count(*) AS n FROM c GROUP BY business_id),
+s AS (SELECT a.business_id AS company_a, b.business_id AS company_b, count(*) AS shared_customers
+      FROM c a JOIN c b ON a.user_id = b.user_id AND a.business_id < b.business_id GROUP BY ALL)
+SELECT company_a, company_b, shared_customers, shared_customers / (x.n + y.n - shared_customers) AS similarity
+FROM s JOIN n x ON company_a = x.business_id JOIN n y ON company_b = y.business_id
+WHERE shared_customers / (x.n + y.n - shared_customers) >= 0.1""")
+
+SILENT_CARD_ALERTS_SQL = _with("""
+, u AS (SELECT card_id, transaction_ts AS last_use, lead(transaction_ts) OVER (PARTITION BY card_id ORDER BY transaction_ts) AS next_use
+        FROM (SELECT DISTINCT card_id, transaction_ts FROM silver WHERE card_id IS NOT NULL))
+SELECT card_id, last_use, last_use + INTERVAL 90 DAY AS alert_at FROM u
+WHERE (next_use IS NULL OR next_use > last_use + INTERVAL 90 DAY) AND last_use + INTERVAL 90 DAY <= TIMESTAMP '2025-01-01'""")
+
+RECEIPTS_STREAM_JOIN_SQL = _with(f"""
+, r AS (SELECT transaction_id, {_ts('received_at')} AS received_at FROM transaction_receipts)
+SELECT s.transaction_id, s.transaction_ts, min(r.received_at) AS received_at, count(r.received_at) AS receipts
+FROM silver s LEFT JOIN r ON s.transaction_id = r.transaction_id
+  AND r.received_at BETWEEN s.transaction_ts - INTERVAL 1 HOUR AND s.transaction_ts + INTERVAL 31 DAY GROUP BY ALL""")
+
+
 ORACLES = {
     "card_churn_risk": CARD_CHURN_RISK_SQL,
+    "card_lifetimes": CARD_LIFETIMES_SQL,
+    "card_sessions": CARD_SESSIONS_SQL,
+    "receipts_stream_join": RECEIPTS_STREAM_JOIN_SQL,
+    "silent_card_alerts": SILENT_CARD_ALERTS_SQL,
     "classify_users_by_pattern": CLASSIFY_USERS_BY_PATTERN_SQL,
     "company_weekly_cohorts": COMPANY_WEEKLY_COHORTS_SQL,
     "decline_features": DECLINE_FEATURES_SQL,

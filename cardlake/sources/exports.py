@@ -63,14 +63,6 @@ def csv_load_many(spark: SparkSession, paths: Sequence[str], schema: StructType,
     return csv_load(spark, list(paths), schema, sep, quote, line_breaks=line_breaks, check_header=True)
 
 
-def register_external_csv(spark: SparkSession, name: str, path: str, schema: StructType,
-                          sep: str = ",", quote: str = '"') -> DataFrame:
-    """Makes delimited files queryable in place under ``name`` (a temporary view over the scan)."""
-    df = csv_load(spark, path, schema, sep=sep, quote=quote)
-    df.createOrReplaceTempView(name)
-    return df
-
-
 def parquet_load(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet export checked against its declared schema.
 

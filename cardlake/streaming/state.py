@@ -6,7 +6,7 @@ so that any of them can be stopped and started again at any time:
 1. ``rows``: each distinct raw row once, cleaned. Spark's state store knows
    the rows seen before, however far apart repeats arrive.
 2. ``conflicts``: ids that have come with two or more different rows.
-3. ``hours`` and ``cards``: what each batch adds to the live tables.
+3. ``hours``, ``cards`` and ``uses``: what each batch adds to the live tables.
 
 A batch only ever adds files, as many as its own rows need; nothing written
 earlier is read or rewritten for it. Readers put the parts together: they
@@ -15,11 +15,12 @@ leave out the rows of conflicting ids, and take them off the sums again.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -29,7 +30,7 @@ from cardlake.plans.reports import card_status
 from cardlake.schemas import SILVER_TRANSACTION_COLUMNS
 from cardlake.sources.tables import path_exists, write_text_file
 
-LIVE_TABLES = ("hours", "cards")
+LIVE_TABLES = ("hours", "cards", "uses")
 STATUS_RECENT = 3
 
 ROWS = ("transaction_id string, card_id string, business_id string, user_id string, transaction_ts timestamp_ntz, "
@@ -38,13 +39,15 @@ ROWS = ("transaction_id string, card_id string, business_id string, user_id stri
 CONFLICTS = "transaction_id string"
 HOURS = "business_id string, window_start timestamp_ntz, attempts bigint, accepted bigint, revenue decimal(38,2)"
 CARDS = "card_id string, transaction_id string, transaction_ts timestamp_ntz, declined boolean"
+USES = "card_id string, period bigint, first_use timestamp_ntz, last_use timestamp_ntz"
+PERIOD = 30  # days; silences are looked for that are at least as long
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Queries started inside keep their state on the executors' disks instead of in memory."""
     before = spark.conf.get(_STATE_STORE)
     spark.conf.set(_STATE_STORE, _ON_DISK)
@@ -94,6 +97,7 @@ class SilverStore:
         self.conflicts = BatchTable(spark, self.root, "conflicts", CONFLICTS)
         self.hours = BatchTable(spark, self.root, "hours", HOURS)
         self.cards = BatchTable(spark, self.root, "cards", CARDS)
+        self.uses = BatchTable(spark, self.root, "uses", USES)
 
     # ------------------------------------------------------------ writing
     def advance(self, stream: DataFrame, live: Iterable[str] = LIVE_TABLES) -> None:
@@ -112,7 +116,7 @@ class SilverStore:
         return [self._start(writer.trigger(processingTime=every)) for writer in self._writers(stream, live)]
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        with _state_on_disk(self.spark):
+        with state_on_disk(self.spark):
             return writer.start()
 
     def _writers(self, stream: DataFrame, live: Iterable[str]) -> Iterator[DataStreamWriter]:
@@ -128,6 +132,8 @@ class SilverStore:
             yield self._adding(arrived, self.hours, company_hours)
         if "cards" in live:
             yield self._adding(arrived, self.cards, latest_of_cards)
+        if "uses" in live:
+            yield self._adding(arrived, self.uses, card_uses)
 
     def _adding(self, stream: DataFrame, table: BatchTable, part: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
         name = table.path.rsplit("/", 1)[1]
@@ -179,13 +185,30 @@ class SilverStore:
     def card_status(self) -> DataFrame:
         """'inactive' for cards whose latest three transactions are all declined, else 'active'.
 
-        A card's latest rows are among the latest of each batch. Only cards
-        that lost a row to a conflict are looked up in the silver rows.
+        A card's latest rows are among the latest of each batch.
         """
+        return card_status(self._by_card(self.cards, latest_of_cards), STATUS_RECENT)
+
+    def _by_card(self, table: BatchTable, part: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """What the batches added for each card; for cards that lost a row to a conflict, the same from the silver rows."""
         changed = self._withdrawn().select("card_id").where(F.col("card_id").isNotNull()).distinct()
-        kept = self.cards.read().join(changed, "card_id", "left_anti")
-        looked_up = self.silver().join(changed, "card_id", "left_semi").select(*kept.columns)
-        return card_status(kept.unionByName(looked_up), STATUS_RECENT)
+        kept = table.read().join(changed, "card_id", "left_anti")
+        return kept.unionByName(part(self.silver().join(changed, "card_id", "left_semi")))
+
+    def silent_cards(self, as_of: dt.datetime, days: int = 90) -> DataFrame:
+        """One row per use after which a card stayed unused for ``days`` days of 24 hours, up to ``as_of``: card_id, last_use, alert_at.
+
+        A late row takes back the alert that it disproves. Within a period of 30
+        days only the first and the last use can border on such a silence, so
+        a card has few rows to compare, however busy it is.
+        """
+        if days < PERIOD:
+            raise ValueError(f"silences of fewer than {PERIOD} days are not kept")
+        uses = self._by_card(self.uses, card_uses).groupBy("card_id", "period").agg(
+            F.min("first_use").alias("first_use"), F.max("last_use").alias("last_use"))
+        following = F.lead("first_use").over(Window.partitionBy("card_id").orderBy("period"))
+        due = uses.select("card_id", "last_use", (F.col("last_use") + F.make_dt_interval(F.lit(days))).alias("alert_at"), following.alias("_next"))
+        return due.where((F.col("_next").isNull() | (F.col("_next") > F.col("alert_at"))) & (F.col("alert_at") <= F.lit(str(as_of)).cast("timestamp_ntz"))).drop("_next")
 
 
 def company_hours(rows: DataFrame) -> DataFrame:
@@ -203,3 +226,11 @@ def latest_of_cards(rows: DataFrame) -> DataFrame:
     known = rows.where(F.col("transaction_ts").isNotNull() & F.col("card_id").isNotNull())
     return last_n(known.select("card_id", "transaction_id", "transaction_ts", "declined"), ["card_id"],
                   [F.col("transaction_ts").desc(), F.col("transaction_id").desc()], STATUS_RECENT).drop("recency")
+
+
+def card_uses(rows: DataFrame) -> DataFrame:
+    """The first and last use of each card in every period of 30 days."""
+    known = rows.where(F.col("transaction_ts").isNotNull() & F.col("card_id").isNotNull())
+    period = F.floor(F.unix_date(F.to_date("transaction_ts")) / PERIOD)
+    return known.groupBy("card_id", period.alias("period")).agg(
+        F.min("transaction_ts").alias("first_use"), F.max("transaction_ts").alias("last_use"))

@@ -7,6 +7,7 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cardlake.operators import quality
@@ -14,7 +15,7 @@ from cardlake.operators.sketches import approx_distinct
 from cardlake.plans import aggregates, jobs, layers, maintenance, reports
 from cardlake.plans.analytics import approx_amount_quantiles, approx_distinct_cards_per_company, shared_iban_groups
 from cardlake.plans.warehouse import Warehouse
-from cardlake.schemas import RAW_SCHEMAS
+from cardlake.schemas import RAW_SCHEMAS, RAW_TABLES
 from cardlake.sources.exports import SchemaMismatch, csv_load, load_export, parquet_load
 from cardlake.sources.tables import read_table, write_table
 from cardlake.streaming import jobs as streams
@@ -187,11 +188,19 @@ def same(got, expected):
     return got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
 
 
+def silent_cards(silver, days):
+    uses = silver.where("card_id is not null").select("card_id", F.col("transaction_ts").alias("last_use")).distinct()
+    following = F.lead("last_use").over(Window.partitionBy("card_id").orderBy("last_use"))
+    alerts = uses.withColumns({"alert_at": F.expr(f"last_use + INTERVAL {days} DAYS"), "following": following})
+    return alerts.where("(following is null or following > alert_at) and alert_at <= timestamp_ntz'2025-01-01'").drop("following")
+
+
 def assert_store_equals_batch(store, raw):
     silver = layers.silver_transactions(raw)
     daily = reports.daily_sales(layers.gold_transactions(silver))
     assert same(store.silver(), silver) and same(store.quarantine(), layers.transactions_quarantine(raw))
     assert same(store.daily_sales(), daily) and same(store.card_status(), reports.card_status(silver))
+    assert same(store.silent_cards(dt.datetime(2025, 1, 1)), silent_cards(silver, 90))
     hours = silver.where("business_id is not null").groupBy("business_id", F.date_trunc("hour", "transaction_ts").alias("h"))
     assert same(store.company_hourly().select("business_id", F.col("window_start").cast("timestamp").alias("h"), "attempts"),
                 hours.agg(F.count("*").alias("attempts")))
@@ -220,7 +229,7 @@ def test_merged_batches_equal_the_batch_tables_and_leave_earlier_files(spark, da
     assert_store_equals_batch(store, raw)
 
 
-@pytest.mark.parametrize("table", ["conflicts", "hours", "cards"])
+@pytest.mark.parametrize("table", ["conflicts", "hours", "cards", "uses"])
 def test_a_stop_while_writing_loses_and_repeats_nothing(spark, data_root, scratch, monkeypatch, table):
     """The first batch stops once after its files are written and before they are part of the table."""
     raw = with_conflicts(load_export(spark, f"{data_root}/odd", "transactions_raw"))
@@ -260,7 +269,9 @@ def test_a_running_stream_takes_in_files_as_they_land(spark, data_root, scratch)
 def test_streams_and_refreshed_tables_follow_an_export_in_several_files(spark, data_root, scratch):
     """A folder of part files is read like one file, and a changed export changes every table built from it."""
     export = os.path.join(scratch, "export")
-    shutil.copytree(f"{data_root}/sf0.001", export, ignore=lambda _, names: [n for n in names if n == "transactions_raw.parquet"])
+    os.mkdir(export)
+    for table in RAW_TABLES[1:]:
+        shutil.copyfile(f"{data_root}/sf0.001/{table}.parquet", f"{export}/{table}.parquet")
     raw = spark.read.parquet(f"{data_root}/sf0.001/transactions_raw.parquet")
     raw.repartition(3).write.parquet(f"{export}/transactions_raw.parquet")
     before = jobs.silver_transactions(spark, export)
