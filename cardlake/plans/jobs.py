@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.operators import quality
-from cardlake.plans import aggregates, baskets, card_time, card_use, catalog, hotspots, layers, maintenance, networks, reports, sales_insight, star, users
+from cardlake.plans import aggregates, baskets, card_time, card_use, catalog, hotspots, layers, maintenance, networks, recommendations, reports, sales_insight, star, users
 from cardlake.plans.warehouse import Warehouse
 from cardlake.schemas import DECLARED_LENGTHS, RAW_TABLES, RECEIPT_SCHEMA
 from cardlake.session import checkpoint_root, lasting_root
@@ -250,6 +250,11 @@ def card_lifetimes(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF_
     return card_time.card_lifetimes(warehouse(spark, source_dir).table("gold/transactions"), as_of)
 
 
+def product_recommendations(spark: SparkSession, source_dir: str, as_of: dt.datetime = dt.datetime(2024, 1, 1), k: int = 10) -> DataFrame:
+    wh = warehouse(spark, source_dir)
+    return recommendations.product_recommendations(wh.table("gold/transactions"), wh.table("silver/products"), as_of, k)
+
+
 def spending_hotspots(spark: SparkSession, source_dir: str, radius_km: float = 25, min_payments: int = 10) -> DataFrame:
     return hotspots.spending_hotspots(warehouse(spark, source_dir).table("gold/transactions"), radius_km, min_payments)
 
