@@ -149,7 +149,7 @@ def preview_transactions(spark: SparkSession, source_dir: str, n: int = 10) -> D
 def layered_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     from cardlake.plans.refresh import refresh_all
 
-    return refresh_all(warehouse(spark, source_dir))
+    return refresh_all(spark, source_dir, f"{lasting_root(spark)}/refresh/{_slug(source_dir)}")
 
 
 # ---------------------------------------------------------------- silver and gold reports

@@ -118,8 +118,8 @@ def transactions_quarantine(raw: DataFrame) -> DataFrame:
 
 
 @builds("silver/transactions", "silver/transactions_quarantine")
-def write_silver_transactions(wh: Warehouse, raw: DataFrame | None = None) -> None:
-    raw = wh.raw("transactions_raw") if raw is None else raw
+def write_silver_transactions(wh: Warehouse) -> None:
+    raw = wh.raw("transactions_raw")
     classified = classify_transactions(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_table(silver_from_classified(classified), wh.path("silver/transactions"))

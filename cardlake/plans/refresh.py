@@ -1,115 +1,93 @@
 """The layered warehouse refresh: bronze, silver, gold, stored aggregate and views, in order.
 
-Every step overwrites its tables, so repeating a step is harmless. Each run
-has a progress folder where finished steps are recorded; a run stopped
-midway is resumed by the next start, which skips the recorded steps and
-repeats the rest. A completed run is marked complete, so the next start
-begins a new run from the first step.
+Each run writes its tables to a folder of its own and records its finished
+steps there. A run stopped midway is resumed by the next start, in any
+session: it skips the recorded steps and repeats the one that was cut off.
+After a complete run, or if the export has changed since, the next start
+begins a new run; the tables of earlier runs stay readable.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.plans import layers, reports
 from cardlake.plans.warehouse import Warehouse
 from cardlake.schemas import RAW_TABLES
-from cardlake.sources.tables import list_names, publish_view, read_table, write_text_file
-
-STEPS = (
-    "bronze_load", "silver_transactions", "silver_products", "silver_users", "silver_companies", "silver_cards",
-    "gold_transactions", "gold_transaction_lines", "gold_product_sales", "daily_sales_materialize",
-    "publish_views",
-)
-
-
-def _run_step(wh: Warehouse, step: str) -> None:
-    spark = wh.spark
-    if step == "bronze_load":
-        layers.bronze_load(wh)
-    elif step == "silver_transactions":
-        bronze = read_table(spark, wh.path("bronze/transactions_raw"))
-        wh.rebuild("silver/transactions", lambda w: layers.write_silver_transactions(w, bronze))
-    elif step == "silver_products":
-        wh.rebuild("silver/products")
-    elif step == "silver_users":
-        wh.rebuild("silver/users")
-    elif step == "silver_companies":
-        wh.rebuild("silver/companies")
-    elif step == "silver_cards":
-        wh.rebuild("silver/cards")
-    elif step == "gold_transactions":
-        wh.rebuild("gold/transactions")
-    elif step == "gold_transaction_lines":
-        wh.rebuild("gold/transaction_lines")
-    elif step == "gold_product_sales":
-        wh.rebuild("gold/product_sales")
-    elif step == "daily_sales_materialize":
-        wh.rebuild("gold/daily_sales")
-
-
-def _publish_views(wh: Warehouse, star_fact: DataFrame | None = None) -> dict[str, DataFrame]:
-    tiers = publish_view(reports.marketing_tiers(wh.table("silver/transactions"), wh.table("silver/companies")),
-                         "marketing_tiers")
-    summary = publish_view(
-        reports.marketing_summary(wh.table("star/fact_transactions"), wh.table("star/dim_companies")),
-        "marketing_summary")
-    return {"marketing_tiers": tiers, "marketing_summary": summary}
-
-
-def refresh_all(wh: Warehouse) -> DataFrame:
-    """Run every step in dependency order; one row per written table or view with its row count."""
-    spark = wh.spark
-    progress = _current_run(wh)
-    done = set(list_names(spark, progress))
-    for step in STEPS:
-        if step in done:
-            wh.mark_built(*_tables_of(step))
-            continue
-        if step != "publish_views":
-            _run_step(wh, step)
-        write_text_file(spark, f"{progress}/{step}", "done")
-    views = _publish_views(wh)
-    tables = {f"bronze_{t}": read_table(spark, wh.path(f"bronze/{t}")) for t in RAW_TABLES}
-    tables.update({
-        "silver_transactions": wh.table("silver/transactions"),
-        "transactions_quarantine": wh.table("silver/transactions_quarantine"),
-        "silver_products": wh.table("silver/products"),
-        "silver_users": wh.table("silver/users"),
-        "silver_companies": wh.table("silver/companies"),
-        "silver_cards": wh.table("silver/cards"),
-        "gold_transactions": wh.table("gold/transactions"),
-        "gold_transaction_lines": wh.table("gold/transaction_lines"),
-        "gold_product_sales": wh.table("gold/product_sales"),
-        "daily_sales_materialize": wh.table("gold/daily_sales"),
-        **views,
-    })
-    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-              for name, df in tables.items()]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    result = out.checkpoint(eager=True)
-    write_text_file(spark, f"{progress}/_COMPLETE", "done")
-    return result
-
-
-def _tables_of(step: str) -> tuple[str, ...]:
-    return {
-        "bronze_load": tuple(f"bronze/{t}" for t in RAW_TABLES),
-        "silver_transactions": ("silver/transactions", "silver/transactions_quarantine"),
-        "silver_products": ("silver/products",), "silver_users": ("silver/users",),
-        "silver_companies": ("silver/companies",), "silver_cards": ("silver/cards",),
-        "gold_transactions": ("gold/transactions",), "gold_transaction_lines": ("gold/transaction_lines",),
-        "gold_product_sales": ("gold/product_sales",), "daily_sales_materialize": ("gold/daily_sales",),
-    }.get(step, ())
-
-
-def _current_run(wh: Warehouse) -> str:
-    """The progress folder of the unfinished run, or of a new run."""
-    runs_root = wh.path("_refresh_runs")
-    runs = list_names(wh.spark, runs_root)
-    if runs and "_COMPLETE" not in list_names(wh.spark, f"{runs_root}/{runs[-1]}"):
-        return f"{runs_root}/{runs[-1]}"
-    return f"{runs_root}/run-{len(runs):06d}"
+from cardlake.sources.tables import file_state, list_names, publish_view, write_text_file
+
+# Step -> the tables it writes.
+STEPS: dict[str, tuple[str, ...]] = {
+    "bronze_load": tuple(f"bronze/{t}" for t in RAW_TABLES),
+    "silver_transactions": ("silver/transactions", "silver/transactions_quarantine"),
+    "silver_products": ("silver/products",),
+    "silver_users": ("silver/users",),
+    "silver_companies": ("silver/companies",),
+    "silver_cards": ("silver/cards",),
+    "gold_transactions": ("gold/transactions",),
+    "gold_transaction_lines": ("gold/transaction_lines",),
+    "gold_product_sales": ("gold/product_sales",),
+    "daily_sales_materialize": ("gold/daily_sales",),
+}
+_COMPLETE = "complete"
+
+
+def _steps_done(spark: SparkSession, run: str) -> set[str]:
+    return set(list_names(spark, f"{run}/_steps"))
+
+
+def _open_run(spark: SparkSession, source_dir: str, run: str) -> Warehouse:
+    """The tables that the run's finished steps wrote; later layers are built from the run's bronze copies."""
+    wh = Warehouse(spark, source_dir, run)
+    done = _steps_done(spark, run)
+    wh.mark_built(*(table for step, tables in STEPS.items() if step in done for table in tables))
+    if "bronze_load" in done:
+        wh.read_raw_from({t: wh.path(f"bronze/{t}") for t in RAW_TABLES})
+    return wh
+
+
+def _current_run(spark: SparkSession, source_dir: str, root: str) -> str:
+    """The folder of the unfinished run over the export as it is now, or of a new run."""
+    state = repr([file_state(spark, f"{source_dir}/{t}.parquet") for t in RAW_TABLES])
+    mark = hashlib.sha256(state.encode()).hexdigest()[:12]
+    runs = list_names(spark, root)
+    if runs and runs[-1].endswith(mark) and _COMPLETE not in _steps_done(spark, f"{root}/{runs[-1]}"):
+        return f"{root}/{runs[-1]}"
+    return f"{root}/run-{len(runs):06d}-{mark}"
+
+
+def last_refresh(spark: SparkSession, source_dir: str, root: str) -> Warehouse | None:
+    """The tables of the last complete run under ``root``, for any session to read; None before the first."""
+    complete = [run for run in list_names(spark, root) if _COMPLETE in _steps_done(spark, f"{root}/{run}")]
+    return _open_run(spark, source_dir, f"{root}/{complete[-1]}") if complete else None
+
+
+def refresh_all(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """Run every step in dependency order; one row per written table or view with its row count.
+
+    ``root`` is a folder that outlasts the session, for this export alone. One
+    refresh of it runs at a time.
+    """
+    run = _current_run(spark, source_dir, root)
+    done = _steps_done(spark, run)
+    for step, tables in STEPS.items():
+        if step not in done:
+            wh = _open_run(spark, source_dir, run)
+            if step == "bronze_load":
+                layers.bronze_load(wh)
+            else:
+                wh.ensure(tables[0])
+            write_text_file(spark, f"{run}/_steps/{step}", "")
+    wh = _open_run(spark, source_dir, run)
+    written = {table.replace("/", "_"): wh.table(table) for step, tables in STEPS.items() for table in tables}
+    written["transactions_quarantine"] = written.pop("silver_transactions_quarantine")
+    written["daily_sales_materialize"] = written.pop("gold_daily_sales")
+    written["marketing_tiers"] = publish_view(reports.marketing_tiers(wh.table("silver/transactions"), wh.table("silver/companies")), "marketing_tiers")
+    written["marketing_summary"] = publish_view(
+        reports.marketing_summary(wh.table("star/fact_transactions"), wh.table("star/dim_companies")), "marketing_summary")
+    counts = [(name, df.count()) for name, df in written.items()]
+    write_text_file(spark, f"{run}/_steps/{_COMPLETE}", "")
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")

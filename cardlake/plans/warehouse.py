@@ -63,6 +63,10 @@ class Warehouse:
             return read_table(self.spark, self._copies[table])
         return load_export(self.spark, self.source_dir, table, self.fmt)
 
+    def read_raw_from(self, copies: Mapping[str, str]) -> None:
+        """Read these raw exports from copies of them; tables built already stay."""
+        self._copies.update(copies)
+
     def fork(self, root: str) -> Warehouse:
         """A warehouse that starts with this one's tables and writes its own changes to ``root``."""
         other = Warehouse(self.spark, self.source_dir, root, self.fmt)

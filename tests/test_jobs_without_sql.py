@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from cardlake.plans import jobs
-from cardlake.plans.refresh import refresh_all
-from cardlake.plans.warehouse import Warehouse
+from cardlake.plans import jobs, refresh
 from cardlake.sources.exports import load_export
 
 
@@ -20,14 +20,34 @@ def test_preview_rows_are_gold_rows(spark, data_root):
     assert preview.exceptAll(gold).count() == 0
 
 
-def test_layered_refresh_resumes_and_repeats(spark, data_root, tmp_path):
-    wh = Warehouse(spark, f"{data_root}/sf0.001", str(tmp_path / "wh"))
-    first = {r.table_name: r.row_count for r in refresh_all(wh).collect()}
-    rerun = Warehouse(spark, wh.source_dir, wh.root)
-    again = {r.table_name: r.row_count for r in refresh_all(rerun).collect()}
-    assert first == again
-    assert first["silver_transactions"] == rerun.table("silver/transactions").count()
-    assert first["bronze_transactions_raw"] == load_export(spark, wh.source_dir, "transactions_raw").count()
+def test_a_refresh_stopped_after_any_step_goes_on_in_a_new_session(spark, data_root, scratch, monkeypatch):
+    source, root = f"{data_root}/sf0.001", f"{scratch}/refresh"
+    whole = refresh.refresh_all(spark, source, f"{scratch}/whole").collect()
+    assert refresh.last_refresh(spark, source, root) is None
+    write, written = refresh.write_text_file, []
+
+    def stop_after_each(session, path, text):
+        write(session, path, text)
+        written.append(path)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(refresh, "write_text_file", stop_after_each)
+    for _ in range(len(refresh.STEPS)):
+        with pytest.raises(KeyboardInterrupt):
+            refresh.refresh_all(spark.newSession(), source, root)
+    monkeypatch.undo()
+    assert [path.rsplit("/", 1)[1] for path in written] == list(refresh.STEPS)
+    stopped = f"{written[0].rsplit('/', 2)[0]}/gold/product_sales"
+    assert refresh.last_refresh(spark, source, root) is None
+    assert refresh.refresh_all(spark.newSession(), source, root).collect() == whole
+    found = refresh.last_refresh(spark, source, root)
+    counts = {r.table_name: r.row_count for r in whole}
+    assert found.path("gold/product_sales") == stopped
+    assert found.table("silver/transactions").count() == counts["silver_transactions"] > 100
+    assert counts["bronze_transactions_raw"] == load_export(spark, source, "transactions_raw").count()
+    assert refresh.refresh_all(spark, source, root).collect() == whole
+    assert len(os.listdir(root)) == 2  # a complete run is not taken up again
+    assert found.table("silver/transactions").count() == counts["silver_transactions"]
 
 
 def test_customer_segments_cover_every_buyer(spark, data_root):
