@@ -42,14 +42,14 @@ def _letters() -> np.ndarray:
 
 
 def _ngrams(texts: Sequence[str | None], characters: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(text index, hash) of all n-grams, in slices of so many characters at most; longer texts are cut."""
+    """(text index, hash) of all n-grams, in slices of so many characters; a slice also sees the two characters after it."""
     parts, held = [], 0
 
     def hashed() -> tuple[np.ndarray, np.ndarray]:
-        codes = np.frombuffer("\0\0".join(t for _, t in parts).encode("utf-32-le", "surrogatepass") + bytes(8), "<u4")
+        codes = np.frombuffer("\0\0".join(t for _, t, _ in parts).encode("utf-32-le", "surrogatepass") + bytes(8), "<u4")
         codes = np.where(_letters()[codes], codes, np.uint32(0))
-        owner = np.repeat([i for i, _ in parts], [len(t) + 2 for _, t in parts])
-        keep = codes != 0
+        owner = np.repeat([x for i, _, _ in parts for x in (i, -1)], [n for _, t, own in parts for n in (own, len(t) - own + 2)])
+        keep = (codes != 0) & (owner >= 0)
         total, found = np.zeros(len(codes), np.uint32), []
         for n, factor in enumerate(_FACTORS):
             total[: len(codes) - n] += codes[n:] * factor
@@ -59,7 +59,7 @@ def _ngrams(texts: Sequence[str | None], characters: int) -> Iterator[tuple[np.n
     for i, text in enumerate(texts):
         text = (text or "").lower()
         for a in range(0, len(text), characters):
-            parts.append((i, text[a:a + characters]))
+            parts.append((i, text[a:a + characters + 2], min(characters, len(text) - a)))
             held += len(parts[-1][1])
             if held >= characters:
                 yield hashed()
@@ -126,7 +126,8 @@ def identify(spark: SparkSession, text: str, model: LanguageModel) -> Column:
     """struct(language, score) of a text column: the likeliest language and its posterior probability.
 
     Texts that are NULL or have no letter, and all texts if the model knows no
-    language, are ``und`` with score 0.
+    language, are ``und`` with score 0. Of equally likely languages, the first
+    in code-point order is taken.
     """
     shared = spark.sparkContext.broadcast(model)  # 128 KB for each language
 

@@ -50,29 +50,28 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        if batch.num_rows:
-            turned = _unit(_matrix(batch.column("vector")))
-            turned = turned @ rotation(turned.shape[1])
-            fit = np.abs(turned).sum(axis=1) / np.sqrt(turned.shape[1])
+        sizes = batch.column("size").to_numpy()
+        for size in np.unique(sizes):
+            part = batch.filter(pa.array(sizes == size))
+            turned = _unit(_matrix(part.column("vector"))) @ rotation(int(size))
+            fit = np.abs(turned).sum(axis=1) / np.sqrt(size)
             codes = [c.tobytes() for c in _pack((turned > 0).astype(np.uint8))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes, pa.binary()), pa.array(fit)], ["id", "vector", "code", "fit"])
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(codes, pa.binary()), pa.array(fit)], [*part.schema.names, "code", "fit"])
 
 
 def index(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """Codes of all vectors: id, vector, code (sign bits), fit (inner product of vector and code).
+    """Codes of all vectors: row, id, vector, size, code (sign bits), fit (inner product of vector and code).
 
     NULL vectors or ids, zero vectors, and vectors that hold NULL, NaN or an
-    infinite number are left out, as are vectors of another length than most.
-    Of rows that repeat an id, one counts (the greatest vector).
+    infinite number are left out. Rows may repeat an id: ``row`` tells them
+    apart. Vectors may differ in their number of components.
     """
     rows = vectors.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("vector")).where(
         F.col("id").isNotNull() & F.exists("vector", lambda x: x != 0)
         & F.coalesce(F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False)))
-    rows = rows.groupBy("id").agg(F.max("vector").alias("vector"))
-    rows = stored(rows, "vectors")
-    length = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    rows = rows.where(F.size("vector") == (length.n if length else 0))
-    return stored(rows.mapInArrow(_encode, f"id {rows.schema['id'].dataType.simpleString()}, vector array<double>, code binary, fit double"), "codes")
+    rows = rows.select(F.monotonically_increasing_id().alias("row"), "id", "vector", F.size("vector").alias("size"))
+    kind = rows.schema["id"].dataType.simpleString()
+    return stored(rows.mapInArrow(_encode, f"row long, id {kind}, vector array<double>, size int, code binary, fit double"), "codes")
 
 
 def estimate(codes: np.ndarray, fit: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -96,22 +95,23 @@ def _nearest(k: int):
         found: list[tuple] = []
         if queries.num_rows and vectors.num_rows:
             order = np.argsort(ids := vectors.column("id").to_numpy(), kind="stable")
+            rows = vectors.column("row").to_numpy()[order]
             ids, units = ids[order], _unit(_matrix(vectors.column("vector")))[order]
             codes = np.frombuffer(b"".join(vectors.column("code").to_pylist()), "<u8").reshape(len(ids), -1)[order]
             fit, turn = vectors.column("fit").to_numpy()[order], rotation(units.shape[1])
-            wanted, asked = queries.column("id").to_numpy(), _unit(_matrix(queries.column("vector")))
+            wanted, asked = list(zip(queries.column("row").to_pylist(), queries.column("id").to_pylist())), _unit(_matrix(queries.column("vector")))
             for a in range(0, len(asked), 128):
                 products, error = estimate(codes, fit, asked[a:a + 128] @ turn)
-                for name, query, guess in zip(wanted[a:a + 128], asked[a:a + 128], products):
-                    guess[ids == name] = -np.inf
+                for (row, name), query, guess in zip(wanted[a:a + 128], asked[a:a + 128], products):
+                    guess[rows == row] = -np.inf
                     first = np.argpartition(-guess, min(k, len(guess)) - 1)[:k]
                     reach = np.einsum("ij,j->i", units[first], query).min() if len(guess) > k else -np.inf
                     near = np.flatnonzero((guess + error >= reach - 1e-9) & (guess > -np.inf))
                     scores = np.einsum("ij,j->i", units[near], query)
                     best = np.argsort(-scores, kind="stable")[:k]
-                    found += zip([name] * len(best), ids[near[best]], scores[best])
-        names, others, scores = zip(*found) if found else ((), (), ())
-        return pa.table({"query_id": pa.array(names, pa.int64()), "vec_id": pa.array(others, pa.int64()), "score": pa.array(scores, pa.float64())})
+                    found += zip([row] * len(best), [name] * len(best), ids[near[best]], scores[best])
+        rows, names, others, scores = zip(*found) if found else ((), (), (), ())
+        return pa.table({"query_row": pa.array(rows, pa.int64()), "query_id": pa.array(names, pa.int64()), "vec_id": pa.array(others, pa.int64()), "score": pa.array(scores, pa.float64())})
 
     return nearest
 
@@ -119,8 +119,10 @@ def _nearest(k: int):
 def search(codes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """The ``k`` nearest of an index for each query (rows of an index, too): query_id, rank, vec_id, score.
 
-    A query does not find its own id. Equal scores are ranked by the smaller
-    id; with fewer than ``k`` candidates, all are returned. Ids are integers.
+    Candidates are all rows with as many components as the query, except its
+    own. Equal scores are ranked by the smaller id; with fewer than ``k``
+    candidates, all are returned. Ids are integers; queries that share one get
+    their results under it one by one.
     """
     blocks = -(-codes.count() // VECTORS) or 1
     groups = -(-queries.count() // QUERIES) or 1
@@ -129,11 +131,11 @@ def search(codes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
     def part(n: int):
-        return F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+        return F.pmod(F.xxhash64("row"), F.lit(n)).cast("int")
 
-    asked = queries.select("id", "vector", part(groups).alias("group"), spread(blocks).alias("block"))
-    held = codes.select("id", "vector", "code", "fit", part(blocks).alias("block"), spread(groups).alias("group"))
-    found = asked.groupBy("block", "group").cogroup(held.groupBy("block", "group")).applyInArrow(
-        _nearest(k), "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    asked = queries.select("row", "id", "vector", "size", part(groups).alias("group"), spread(blocks).alias("block"))
+    held = codes.select("row", "id", "vector", "size", "code", "fit", part(blocks).alias("block"), spread(groups).alias("group"))
+    found = asked.groupBy("size", "block", "group").cogroup(held.groupBy("size", "block", "group")).applyInArrow(
+        _nearest(k), "query_row long, query_id long, vec_id long, score double")
+    rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

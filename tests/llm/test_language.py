@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from cardlake.llm.language import identify, learn
+from cardlake.llm.language import _ngrams, identify, learn
 from cardlake.llm.text import held_out, read
 
 
@@ -28,6 +29,18 @@ def test_odd_texts_do_not_depend_on_their_neighbours(spark):
     assert all(0 <= r.score <= 1 for r in found[0]) and found[0][8].language in ("en", "fr")
 
 
+def test_runs_of_characters_are_whole_wherever_a_text_is_cut():
+    texts = ["the cat and the dog, ünd 漢字", None, "", "a", "of two"]
+
+    def found(characters):
+        parts = list(_ngrams(texts, characters))
+        return sorted(zip(np.concatenate([p[0] for p in parts]).tolist(), np.concatenate([p[1] for p in parts]).tolist()))
+
+    whole = found(1000)
+    assert len(whole) == 3 * sum(c.isalpha() for t in texts for c in t or "")
+    assert all(found(n) == whole for n in range(1, 30))
+
+
 def test_nothing_to_learn_from(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     model = learn(empty)

@@ -41,6 +41,23 @@ def test_odd_vectors(spark):
             (5, [1.0, 1.0]), (6, [1.0]), (None, [1.0, 0.0]), (7, []), (4, [1.0, 1.0]), (8, [1e-30, 0.0])]
     codes = nearest.index(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
     found = nearest.search(codes, codes.where("id % 50 = 0"), 5).orderBy("rank").collect()
-    assert [(r.query_id, r.rank, r.vec_id, round(r.score, 6)) for r in found] == [(0, 1, 8, 1.0), (0, 2, 4, 0.707107), (0, 3, 5, 0.707107)]
+    assert [(r.query_id, r.rank, r.vec_id, round(r.score, 6)) for r in found] == [
+        (0, 1, 8, 1.0), (0, 2, 4, 0.707107), (0, 3, 4, 0.707107), (0, 4, 5, 0.707107)]
     none = nearest.index(spark.createDataFrame([], "vec_id long, embedding array<float>"))
     assert nearest.search(none, none, 5).collect() == []
+
+
+def test_vectors_of_two_lengths_and_repeated_ids(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "VECTORS", 100)
+    rng = np.random.default_rng(14)
+    rows = [(int(rng.integers(0, 300)), rng.normal(size=size).tolist()) for size, n in ((6, 400), (9, 60)) for _ in range(n)]
+    rows += [(50, [1.0] * 6), (50, [1.0] * 6), (50, [1.0] * 9), (100, [1.0])]
+    codes = nearest.index(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    found = nearest.search(codes, codes.where("id % 50 = 0"), 5).collect()
+    want = []
+    for q, (name, query) in enumerate(rows):
+        if name % 50 == 0:
+            near = [(-round(float(np.dot(v, query) / np.linalg.norm(v) / np.linalg.norm(query)), 9), i)
+                    for r, (i, v) in enumerate(rows) if r != q and len(v) == len(query)]
+            want += [(name, rank, i, -score) for rank, (score, i) in enumerate(sorted(near)[:5], 1)]
+    assert sorted((r.query_id, r["rank"], r.vec_id, round(r.score, 9)) for r in found) == sorted(want) and len(want) == 50

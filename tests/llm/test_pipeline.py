@@ -6,6 +6,7 @@ import corpus_pipeline as pipeline
 from cardlake.llm import queries
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, copies int, target string"
+EXTRA = ("_found", "_sha", "_row", "_name", "row", "doc", "number", "name", "_key", "_text", "size", "gone", "a.b")
 STORY = "a long enough story about a cat that sat on the mat and then went home to sleep until the next morning came "
 ROWS = [(i, t, "en", s, 1, i, "t") for i, t, s in [
     (1, STORY, "a"), (2, STORY.replace(" ", "  "), "a"), (3, None, None), (4, "", "a"), (5, "123", "b"), (6, "other words", None),
@@ -25,6 +26,15 @@ def test_each_stage_keeps_the_columns_and_the_right_rows(spark):
     assert set(left["source mixing"]) <= {0, 1, 6, 8}
 
 
+def test_columns_of_any_name_survive_all_stages(spark):
+    docs = spark.createDataFrame([(*row, *(f"{row[0]} {name}" for name in EXTRA)) for row in ROWS], COLUMNS + "".join(f", `{n}` string" for n in EXTRA))
+    for _, stage in pipeline.STAGES[:4]:
+        before, docs = docs, stage(spark, docs, "").checkpoint()
+        assert docs.columns == before.columns and docs.count() and docs.distinct().exceptAll(before.distinct()).isEmpty()
+        assert all(r[name] == f"{r.doc_id} {name}" for r in docs.collect() for name in EXTRA)
+    assert pipeline.packed(spark, docs, "").count()
+
+
 def test_near_copies_without_an_id_or_with_a_repeated_one(spark):
     rows = [(None, STORY), (None, STORY.upper()), (None, "nameless text here"), (None, "Nameless text here"),
             (7, STORY.upper()), (7, "yet another text"), (9, "Yet another text")]
