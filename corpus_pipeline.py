@@ -17,34 +17,41 @@ from cardlake.llm.text import SPACE, held_out, read
 from cardlake.sources.scratch import stored
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Every document in a column ``doc``, so that no column of it can clash with others, beside ``row``.
+
+    ``row`` tells rows apart that share an id. It orders them by id; those without one come last.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("nameless"), F.col("doc_id").alias("id"), F.monotonically_increasing_id().alias("number"))
+    return stored(docs.select(F.struct("*").alias("doc"), row.alias("row")), "numbered")
+
+
+def _without(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """The documents whose row number is not in ``gone``."""
+    gone = stored(gone.toDF("number"), "gone")
+    return rows.join(gone, F.col("row.number") == F.col("number"), "left_anti").select("doc.*")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a language: NULL texts and texts without a letter."""
     model = language.learn(docs.where(~held_out("doc_id", 4)))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("_found", language.identify(spark, "text", model))
-    return found.where(F.col("_found.language") != language.UNKNOWN).drop("_found")
+    return docs.where(language.identify(spark, "text", model)["language"] != language.UNKNOWN)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of equal texts; of rows that repeat a doc_id and a text, one."""
-    found = exact_dedup.exact_copies(docs).where("not kept").select(
-        F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_text"), F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("_repeat"))
-    hashed = docs.withColumn("_sha", F.sha2(F.regexp_replace(F.coalesce("text", F.lit("")), SPACE, " "), 256))
-    copies = found.where("not _repeat").drop("_repeat")
-    left = hashed.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_sha") == F.col("_text")), "left_anti")
-    if not found.where("_repeat").isEmpty():
-        left = left.dropDuplicates(["doc_id", "_sha"])
-    return left.drop("_sha")
+    """Keep one document of each group of equal texts: the one with the smallest doc_id; those without an id come last."""
+    rows = _numbered(docs)
+    found = exact_dedup.exact_copies(rows.select("row", "doc.text"), key="row")
+    return _without(rows, found.where("not kept").select("row.number"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each SimHash group: the one with the smallest doc_id; those without an id come last."""
-    order = F.struct(F.col("doc_id").isNull().alias("nameless"), F.col("doc_id").alias("id"), F.monotonically_increasing_id().alias("row"))
-    rows = stored(docs.withColumn("_row", order), "rows")
-    found = simhash.near_copies(rows, key="_row", size=3, radius=2)
-    gone = found.where("_row.row <> component_id.row").select(F.col("_row.row").alias("_gone"))
-    return rows.join(gone, F.col("_row.row") == F.col("_gone"), "left_anti").drop("_row")
+    rows = _numbered(docs)
+    found = simhash.near_copies(rows.select("row", "doc.text"), key="row", size=3, radius=2)
+    return _without(rows, found.where("row.number <> component_id.number").select("row.number"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -54,11 +61,11 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     least half of it. Documents are told apart by id and text, so that those
     without an id, or with the same one, are not all taken or left together.
     """
-    named = docs.withColumn("_name", F.xxhash64("doc_id", "text"))
-    _, plan = mixing.mix(named, weights=(3, 1, 2), share=1.5, repeats=2, key="_name")
-    rows = mixing.take(named.select("_name", "source", F.struct(*docs.columns).alias("_row")), plan, key="_name")
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("name"), "source", "text", F.struct("*").alias("doc"))
+    _, plan = mixing.mix(rows.drop("doc"), weights=(3, 1, 2), share=1.5, repeats=2, key="name")
+    taken = mixing.take(rows.drop("text"), plan, key="name")
     times = F.array_repeat(F.lit(0), F.floor(F.col("copies") + 0.5).cast("int"))
-    return rows.select("_row", F.explode(times)).select("_row.*")
+    return taken.select("doc", F.explode(times)).select("doc.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
