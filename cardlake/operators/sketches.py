@@ -11,20 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The estimate's relative standard deviation, and the count up to which it is exact.
-DISTINCT_ERROR, EXACT_UP_TO = 0.01, 500
+def approx_distinct(c: str | Column) -> Column:
+    """Estimated number of distinct non-NULL values, within about 1 %, the same however rows are spread over partitions.
 
-
-def approx_distinct(c: str | Column, error: float = DISTINCT_ERROR) -> Column:
-    """Estimated number of distinct non-NULL values, the same however rows are spread over partitions.
-
-    A sketch lists small sets' hashes, so it counts them exactly; once it is
-    full, its estimate depends on the order of merging. Larger sets therefore
-    take theirs from registers that merge by their maximum.
+    A full sketch's own estimate depends on the order in which rows came in.
+    That of a union does not, so the sketch is united with itself.
     """
-    col = F.col(c) if isinstance(c, str) else c
-    few = F.round(F.hll_sketch_estimate(F.hll_sketch_agg(col, 14)))
-    return F.when(few <= EXACT_UP_TO, few).otherwise(F.approx_count_distinct(col, error)).cast("double")
+    sketch = F.hll_sketch_agg(F.col(c) if isinstance(c, str) else c, 14)
+    return F.round(F.hll_sketch_estimate(F.hll_union(sketch, sketch))).cast("double")
 
 
 def approx_quantiles(c: str | Column, qs: Sequence[float], accuracy: int = 10_000) -> Column:
