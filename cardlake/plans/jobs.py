@@ -12,13 +12,14 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.operators import quality
-from cardlake.plans import aggregates, baskets, card_time, card_use, catalog, hotspots, layers, maintenance, networks, recommendations, reports, sales_insight, star, users
+from cardlake.plans import aggregates, baskets, card_time, card_use, catalog, hotspots, lasting_changes, layers, maintenance, networks, recommendations, reports, sales_insight, star, users
+from cardlake.plans.refresh import export_mark, refresh_all
 from cardlake.plans.warehouse import Warehouse
 from cardlake.schemas import DECLARED_LENGTHS, RAW_TABLES, RECEIPT_SCHEMA
 from cardlake.session import checkpoint_root, lasting_root
@@ -147,8 +148,6 @@ def preview_transactions(spark: SparkSession, source_dir: str, n: int = 10) -> D
 
 
 def layered_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    from cardlake.plans.refresh import refresh_all
-
     return refresh_all(spark, source_dir, f"{lasting_root(spark)}/refresh/{_slug(source_dir)}")
 
 
@@ -506,6 +505,12 @@ def insert_transactions(spark: SparkSession, source_dir: str, rows: Sequence[dic
     return maintenance.insert_transactions(wh, maintenance.new_fact_rows(spark, rows, as_of))
 
 
+def apply_warehouse_changes(spark: SparkSession, source_dir: str, changes: Mapping[str, lasting_changes.Change]) -> DataFrame:
+    """Apply named changes, once each, to the lasting star tables of the export as it is now."""
+    root = f"{lasting_root(spark)}/star/{_slug(source_dir)}-{export_mark(spark, source_dir)}"
+    return lasting_changes.apply_changes(spark, source_dir, root, changes)
+
+
 def retype_birth_date(spark: SparkSession, source_dir: str) -> DataFrame:
     return users.retype_birth_date(private_warehouse(spark, source_dir, "silver/users"))
 

@@ -49,10 +49,15 @@ def _open_run(spark: SparkSession, source_dir: str, run: str) -> Warehouse:
     return wh
 
 
+def export_mark(spark: SparkSession, source_dir: str) -> str:
+    """A short text that changes whenever the export does."""
+    state = repr([file_state(spark, f"{source_dir}/{t}.parquet") for t in RAW_TABLES])
+    return hashlib.sha256(state.encode()).hexdigest()[:12]
+
+
 def _current_run(spark: SparkSession, source_dir: str, root: str) -> str:
     """The folder of the unfinished run over the export as it is now, or of a new run."""
-    state = repr([file_state(spark, f"{source_dir}/{t}.parquet") for t in RAW_TABLES])
-    mark = hashlib.sha256(state.encode()).hexdigest()[:12]
+    mark = export_mark(spark, source_dir)
     runs = list_names(spark, root)
     if runs and runs[-1].endswith(mark) and _COMPLETE not in _steps_done(spark, f"{root}/{runs[-1]}"):
         return f"{root}/{runs[-1]}"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -91,6 +91,11 @@ class Warehouse:
         self._added.pop(name, None)
         self.mark_built(name)
 
+    def restore(self, name: str, paths: Sequence[str]) -> None:
+        """Take the folders that ``paths`` gave earlier for the table's current state."""
+        self.replace(name, paths[0])
+        self._added[name] = list(paths[1:])
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table. They get a folder of their own, so the table's other files stay as they are."""
         path = f"{self.root}/{name}-added-{uuid.uuid4().hex[:8]}"
