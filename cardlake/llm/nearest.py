@@ -133,7 +133,8 @@ def search(codes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     def part(n: int):
         return F.pmod(F.xxhash64("row"), F.lit(n)).cast("int")
 
-    asked = queries.select("row", "id", "vector", "size", part(groups).alias("group"), spread(blocks).alias("block"))
+    # Queries may be rows of the same table. Columns of their own keep the two sides apart when they are grouped.
+    asked = queries.select(*[F.col(c).alias(c) for c in ("row", "id", "vector", "size")], part(groups).alias("group"), spread(blocks).alias("block"))
     held = codes.select("row", "id", "vector", "size", "code", "fit", part(blocks).alias("block"), spread(groups).alias("group"))
     found = asked.groupBy("size", "block", "group").cogroup(held.groupBy("size", "block", "group")).applyInArrow(
         _nearest(k), "query_row long, query_id long, vec_id long, score double")

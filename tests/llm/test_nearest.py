@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from cardlake.llm import nearest
+from cardlake.llm import nearest, queries
 
 
 def exact(ids, vectors, k):
@@ -61,3 +61,14 @@ def test_vectors_of_two_lengths_and_repeated_ids(spark, monkeypatch):
                     for r, (i, v) in enumerate(rows) if r != q and len(v) == len(query)]
             want += [(name, rank, i, -score) for rank, (score, i) in enumerate(sorted(near)[:5], 1)]
     assert sorted((r.query_id, r["rank"], r.vec_id, round(r.score, 9)) for r in found) == sorted(want) and len(want) == 50
+
+
+def test_queries_of_one_small_table(spark, data_root):
+    """Recall over whole tables that fit into one block, odd rows included."""
+    for folder in ("odd", "sf0.001"):
+        rows = [(r.vec_id, np.array(r.embedding, float)) for r in spark.read.parquet(f"{data_root}/{folder}/embeddings.parquet").collect()
+                if r.vec_id is not None and r.embedding and None not in r.embedding]
+        rows = [(i, v / np.linalg.norm(v)) for i, v in rows if np.isfinite(v).all() and v.any()]
+        want = {(i, round(s, 6)) for q, (i, v) in enumerate(rows) if i % 50 == 0 for s in sorted((v @ w for r, (_, w) in enumerate(rows) if r != q), reverse=True)[:5]}
+        found = {(r.query_id, round(r.score, 6)) for r in queries.nearest_vectors(spark, f"{data_root}/{folder}").collect()}
+        assert want and len(found & want) >= 0.9 * len(want)
