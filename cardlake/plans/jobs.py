@@ -18,16 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.operators import quality
-from cardlake.plans import aggregates, baskets, card_time, card_use, catalog, hotspots, lasting_changes, layers, maintenance, networks, recommendations, reports, sales_insight, star, users
+from cardlake.plans import aggregates, baskets, card_protection, card_time, card_use, catalog, decline_risk, hotspots, lasting_changes, layers, maintenance, networks, recommendations, reports, sales_insight, star, users
 from cardlake.plans.refresh import export_mark, refresh_all
 from cardlake.plans.warehouse import Warehouse
 from cardlake.schemas import DECLARED_LENGTHS, RAW_TABLES, RECEIPT_SCHEMA
 from cardlake.session import checkpoint_root, lasting_root
 from cardlake.sources.exports import parquet_load
+from cardlake.sources.scratch import stored
 from cardlake.sources.tables import file_state, publish_view, read_table, write_table
 
 AS_OF_DATE = dt.date(2024, 12, 31)
 AS_OF_TIME = dt.datetime(2025, 1, 1, 0, 0, 0)
+RISK_SPLIT = dt.datetime(2024, 1, 1)
 
 _WAREHOUSES: dict[tuple[str, str], tuple[list, Warehouse]] = {}
 
@@ -241,6 +243,22 @@ def decline_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return card_use.decline_features(warehouse(spark, source_dir).table("gold/transactions"))
 
 
+def _scored_declines(spark: SparkSession, source_dir: str, split: dt.datetime) -> tuple[DataFrame, str]:
+    """The scores, and where their model is stored."""
+    features = stored(card_use.decline_features(warehouse(spark, source_dir).table("gold/transactions"), "transaction_ts"), "features")
+    model = f"{checkpoint_root(spark)}/decline-risk/{_slug(source_dir)}-{uuid.uuid4().hex[:8]}"
+    decline_risk.learn_decline_risk(features, split, model)
+    return decline_risk.decline_risk_scores(features, split, model), model
+
+
+def decline_risk_scores(spark: SparkSession, source_dir: str, split: dt.datetime = RISK_SPLIT) -> DataFrame:
+    return _scored_declines(spark, source_dir, split)[0]
+
+
+def decline_risk_error(spark: SparkSession, source_dir: str, split: dt.datetime = RISK_SPLIT) -> DataFrame:
+    return decline_risk.decline_risk_error(*_scored_declines(spark, source_dir, split))
+
+
 def card_sessions(spark: SparkSession, source_dir: str, pause: int = 30) -> DataFrame:
     return card_time.card_sessions(warehouse(spark, source_dir).table("gold/transactions"), pause)
 
@@ -519,6 +537,12 @@ def erase_users(spark: SparkSession, source_dir: str, ids: tuple[str, ...] = ("1
     return users.erase_users(private_warehouse(spark, source_dir), ids)
 
 
+def protect_card_data(spark: SparkSession, source_dir: str, key: bytes) -> DataFrame:
+    """Load the card tables, then take the clear card data out of them; the protected silver cards."""
+    wh = Warehouse(spark, source_dir, f"{checkpoint_root(spark)}/private/{_slug(source_dir)}-{uuid.uuid4().hex[:8]}")
+    return card_protection.protect_cards(wh, key)
+
+
 def publish_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the source's tables and views under lasting names; each name with the rows read back through it."""
     root = f"{lasting_root(spark)}/catalog/{_slug(source_dir)}"

@@ -59,7 +59,7 @@ def bronze_load(wh: Warehouse, tables=RAW_TABLES) -> DataFrame:
         write_table(src, wh.path(f"bronze/{t}"))
         rows_written = read_table(spark, wh.path(f"bronze/{t}")).count()
         rows.append((t, rows_read, rows_written))
-    wh.mark_built(*(f"bronze/{t}" for t in tables))
+    wh.mark_written(*(f"bronze/{t}" for t in tables))
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_written bigint")
 
 

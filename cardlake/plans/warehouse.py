@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cardlake.sources.exports import load_export
+from cardlake.sources.scratch import remove_folder
 from cardlake.sources.tables import read_table, write_table
 
 Builder = Callable[["Warehouse"], None]
@@ -56,6 +57,7 @@ class Warehouse:
         self._replaced: dict[str, str] = {}
         self._added: dict[str, list[str]] = {}
         self._frames: dict[str, DataFrame] = {}
+        self._wrote: set[str] = set()
 
     def raw(self, table: str) -> DataFrame:
         """A raw export, read with its declared all-text schema, or the copy that took its place."""
@@ -108,13 +110,29 @@ class Warehouse:
             if name not in BUILDERS:
                 _register_builders()
             BUILDERS[name](self)
-            self.mark_built(name)
+            self.mark_written(name)
 
     def mark_built(self, *names: str) -> None:
         self._built.update(names)
         for n in names:
             self._frames.pop(n, None)
 
+    def mark_written(self, *names: str) -> None:
+        """The tables are built, and their files are this object's own."""
+        self.mark_built(*names)
+        self._wrote.update(self.path(n) for n in names)
+
+    def wrote(self, path: str) -> bool:
+        """Whether this object wrote the folder, and may therefore remove it."""
+        return path in self._wrote
+
+    def remove(self, path: str) -> None:
+        """Delete a folder that this object wrote and no table uses any more."""
+        if not self.wrote(path) or any(path in self.paths(n) for n in self._built):
+            raise ValueError(f"{path} is in use or belongs to another warehouse")
+        remove_folder(self.spark, path)
+        self._wrote.discard(path)
+
     def is_built(self, name: str) -> bool:
         return name in self._built
 
@@ -137,7 +155,7 @@ class Warehouse:
             raise
         for n in together:
             self._added.pop(n, None)
-        self.mark_built(*together)
+        self.mark_written(*together)
 
     def derive_from(self, copies: Mapping[str, str]) -> None:
         """Take these tables for the raw exports of their names and build everything else anew from them.

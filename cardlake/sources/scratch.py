@@ -22,7 +22,7 @@ def scratch_folder(spark: SparkSession) -> str:
     app = spark.sparkContext.applicationId
     if app not in _FOLDERS:
         _FOLDERS[app] = f"{checkpoint_root(spark)}/tables-{uuid.uuid4().hex}"
-        atexit.register(_remove, spark, _FOLDERS[app])
+        atexit.register(remove_folder, spark, _FOLDERS[app])
     return _FOLDERS[app]
 
 
@@ -34,7 +34,7 @@ def stored(df: DataFrame, name: str = "table") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def _remove(spark: SparkSession, folder: str) -> None:
+def remove_folder(spark: SparkSession, folder: str) -> None:
     jsc = spark.sparkContext._jsc
     if jsc is None:  # the session has ended, and with it the way to its storage
         return
