@@ -1,17 +1,19 @@
 """Sorted arrays that tasks write to the shared folder and workers map into memory.
 
 A mapped array takes no memory of its own: the operating system loads the
-pages that are looked at, and all workers of a machine share them.
+pages that are looked at, and all workers of a machine share them. What lies in
+a store without a local path is copied once for each executor, to the folder
+that Spark keeps for the executor's files and deletes with it.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 import numpy as np
 from pyarrow import fs
+from pyspark import SparkFiles
 
 
 class SharedArrays:
@@ -20,7 +22,6 @@ class SharedArrays:
     def __init__(self, folder: str):
         self.folder = folder
         self._open: dict[str, np.ndarray] = {}
-        self._copies: tempfile.TemporaryDirectory | None = None
 
     def __reduce__(self):
         return SharedArrays, (self.folder,)
@@ -41,19 +42,27 @@ class SharedArrays:
         store.move(draft, f"{folder}/{name}.npy")
 
     def load(self, name: str) -> np.ndarray:
-        """The array, mapped; from a store that has no local path it is copied first, until the worker ends."""
+        """The array, mapped; from a store that has no local path, the executor's copy of it."""
         if name not in self._open:
             store, folder = self._store()
             path = f"{folder}/{name}.npy"
             if not isinstance(store, fs.LocalFileSystem):
-                self._copies = self._copies or tempfile.TemporaryDirectory()
-                local = os.path.join(self._copies.name, f"{name}.npy")
-                fs.copy_files(path, local, source_filesystem=store, destination_filesystem=fs.LocalFileSystem())
-                path = local
+                path = _executor_copy(store, path)
             self._open[name] = np.load(path, mmap_mode="r")
         return self._open[name]
 
 
+def _executor_copy(store: fs.FileSystem, path: str) -> str:
+    """The copy that this executor's tasks share; if several make it at once, the last one stays, and all are whole."""
+    copy = os.path.join(SparkFiles.getRootDirectory(), *path.split("/")[-2:])
+    if not os.path.exists(copy):
+        os.makedirs(os.path.dirname(copy), exist_ok=True)
+        draft = f"{copy}.{uuid.uuid4().hex}"
+        fs.copy_files(path, draft, source_filesystem=store, destination_filesystem=fs.LocalFileSystem())
+        os.replace(draft, copy)
+    return copy
+
+
 def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each wanted key stands in sorted keys, and whether it is there (if not, the place is any)."""
     if not len(keys):

@@ -29,12 +29,18 @@ from cardlake.sources.scratch import scratch_folder, stored
 
 _FACTOR = 0x9E3779B97F4A7C15
 _CHUNK = 1_500_000  # windows hashed before they are handed on
+_TEXT = np.int64(32)  # a window's place: its first word's number, above that bits of the text's hash, which tell rows with one id apart
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
+def text_place(text: bytes) -> int:
+    """The place of a text's first word."""
+    return xxhash.xxh32_intdigest(text) >> 1 << int(_TEXT)
+
+
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """A hash of each run of ``size`` words, put together from runs of 1, 2, 4, ... words."""
     count = len(words) - size + 1
@@ -63,16 +69,16 @@ def _numbers(planes: bytes, kind: str) -> np.ndarray:
 def _pack(keys: np.ndarray, starts: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """Windows sorted by document: the documents' ids, how many windows each has, and the steps between their starts."""
     new = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    steps = np.diff(starts.astype(np.int64), prepend=0)
+    steps = np.diff(starts, prepend=0)
     steps[new] = starts[new]
     return (_planes(np.diff(keys[new], prepend=0).astype("<i8")), _planes(np.diff(np.r_[new, len(keys)]).astype("<i4")),
-            _planes(steps.astype("<i4")))
+            _planes(steps.astype("<i8")))
 
 
 def _unpack(keys: bytes, counts: bytes, steps: bytes) -> tuple[np.ndarray, np.ndarray]:
-    counts, steps = _numbers(counts, "<i4"), _numbers(steps, "<i4").astype(np.int64)
+    counts, steps = _numbers(counts, "<i4"), _numbers(steps, "<i8")
     new, total = np.cumsum(counts) - counts, np.cumsum(steps)
-    return np.repeat(np.cumsum(_numbers(keys, "<i8")), counts), (total - np.repeat(total[new] - steps[new], counts)).astype(np.uint32)
+    return np.repeat(np.cumsum(_numbers(keys, "<i8")), counts), total - np.repeat(total[new] - steps[new], counts)
 
 
 def _groups(numbers: np.ndarray) -> list[tuple[int, np.ndarray]]:
@@ -101,13 +107,13 @@ def _first_and_later(values: np.ndarray, keys: np.ndarray, starts: np.ndarray) -
 def _deal(size: int, bits: int):
     """Hand on the windows of documents: of each hash the first by shard, the others, as known repeats, by bucket without hashes."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: list[tuple[int, np.ndarray]] = []
+        found: list[tuple[int, int, np.ndarray]] = []
 
         def chunk() -> pa.RecordBatch:
-            found.sort(key=lambda x: x[0])  # steps between sorted ids are small
-            lengths = [len(h) for _, h in found]
-            values, keys = np.concatenate([h for _, h in found]), np.repeat(np.array([k for k, _ in found], np.int64), lengths)
-            starts = np.concatenate([np.arange(n, dtype=np.uint32) for n in lengths])
+            found.sort(key=lambda x: x[:2])  # steps between sorted ids are small
+            ids, places, hashes = zip(*found)
+            values, keys = np.concatenate(hashes), np.repeat(np.array(ids, np.int64), [len(h) for h in hashes])
+            starts = np.concatenate([np.arange(p, p + len(h)) for p, h in zip(places, hashes)])
             again = np.flatnonzero(once := _recurring(values))
             first, later = _first_and_later(values[again], keys[again], starts[again])
             np.logical_not(once, out=once)
@@ -115,16 +121,17 @@ def _deal(size: int, bits: int):
             once, later = np.flatnonzero(once), np.sort(again[later])
             rows = [(shard, values[own].tobytes(), *_pack(keys[own], starts[own]))
                     for shard, p in _groups((values[once] >> np.uint64(64 - bits)).astype(np.int32)) for own in [once[p]]]
-            rows += [(bucket, None, *_pack(keys[own], starts[own])) for bucket, p in _groups(_bucket(keys[later], bits)) for own in [later[p]]]
+            rows += [(bucket, None, *_pack(keys[own], starts[own])) for bucket, p in _groups(_bucket(keys[later], starts[later], bits)) for own in [later[p]]]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32(), *[pa.binary()] * 4])],
                                               ["shard", "hashes", "keys", "counts", "steps"])
 
         held = 0
         for batch in batches:
             for key, text in zip(batch.column(0), batch.column(1)):
-                hashes = window_hashes(word_hashes(text.as_py().split()), size)
+                value = text.as_py()
+                hashes = window_hashes(word_hashes(value.split()), size)
                 if len(hashes):
-                    found.append((key.as_py(), hashes))
+                    found.append((key.as_py(), text_place(value), hashes))
                     held += len(hashes)
                 if held >= _CHUNK:
                     yield chunk()
@@ -143,7 +150,7 @@ def _repeats(bits: int):
         passed = passed.select(["shard", "keys", "counts", "steps"]).rename_columns(["bucket", "keys", "counts", "steps"])
         values = np.frombuffer(b"".join(shard.column("hashes").to_pylist()), "<u8")
         again = _recurring(values)  # only of these the rest is kept
-        keys, starts, at = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)], 0
+        keys, starts, at = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
         for row in zip(*(shard.column(c) for c in ("keys", "counts", "steps"))):
             k, s = _unpack(*(x.as_py() for x in row))
             own, at = again[at:at + len(s)], at + len(s)
@@ -154,14 +161,15 @@ def _repeats(bits: int):
         keys, starts = keys[later], starts[later]
         order = np.lexsort((starts, keys))
         keys, starts = keys[order], starts[order]
-        rows = [(bucket, *_pack(keys[p], starts[p])) for bucket, p in _groups(_bucket(keys, bits))]
+        rows = [(bucket, *_pack(keys[p], starts[p])) for bucket, p in _groups(_bucket(keys, starts, bits))]
         return pa.concat_tables([passed, pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate(passed.schema.types)], passed.schema.names)])
 
     return repeats
 
 
-def _bucket(keys: np.ndarray, bits: int) -> np.ndarray:
-    return ((keys.astype(np.uint64) * np.uint64(_FACTOR)) >> np.uint64(64 - bits)).astype(np.int32)
+def _bucket(keys: np.ndarray, starts: np.ndarray, bits: int) -> np.ndarray:
+    """Where a text's spans are kept; texts that share an id are dealt out, too."""
+    return (((keys ^ starts >> _TEXT).astype(np.uint64) * np.uint64(_FACTOR)) >> np.uint64(64 - bits)).astype(np.int32)
 
 
 def _spans(size: int, arrays: SharedArrays):
@@ -170,7 +178,7 @@ def _spans(size: int, arrays: SharedArrays):
         windows = [_unpack(*(x.as_py() for x in row)) for row in zip(*(rows.column(c) for c in ("keys", "counts", "steps")))]
         keys, starts = (np.concatenate(x) for x in zip(*windows))
         order = np.lexsort((starts, keys))
-        keys, starts = keys[order], starts[order].astype(np.int64)
+        keys, starts = keys[order], starts[order]
         new = np.r_[True, (keys[1:] != keys[:-1]) | (starts[1:] > starts[:-1] + size)]
         last = np.r_[np.flatnonzero(new)[1:] - 1, len(keys) - 1]
         bucket = rows.column("bucket")[0].as_py()
@@ -188,9 +196,10 @@ def without_repeats(documents: DataFrame, size: int = 20, key: str = "doc_id", t
     earlier: in a document with a smaller id, or before it in the same one.
     All windows are judged on the texts as given. ``kept`` has the other words
     with one space between them, ``spans`` the removed ones as (first word,
-    word after the last). A NULL text has no words. Rows that share an id count
-    as one document delivered twice, which does not repeat itself. Rows without
-    an id come last, in an order that a hash of their text decides.
+    word after the last). A NULL text has no words. Rows that share id and text
+    count as one document delivered twice, which does not repeat itself. Different
+    texts under one id, and rows without an id, which come last, follow each
+    other in an order that a hash of the text decides.
     """
     nameless = F.xxhash64(utf8(text)).bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
     name = F.coalesce(F.col(key).cast("long"), nameless)
@@ -202,22 +211,24 @@ def without_repeats(documents: DataFrame, size: int = 20, key: str = "doc_id", t
     written = stored(later.groupBy("bucket").applyInArrow(_spans(size, arrays), "bucket int"), "buckets")
     buckets = frozenset(r.bucket for r in written.collect())  # 2 ** bits at most
 
-    def removed(key: int) -> np.ndarray:
-        bucket = int(_bucket(np.array([key]), bits)[0])
+    def removed(key: int, place: int) -> np.ndarray:
+        bucket = int(_bucket(np.array([key]), np.array([place]), bits)[0])
         if bucket not in buckets:
             return np.zeros((0, 2), np.int64)
         keys = arrays.load(f"keys-{bucket}")
         a, b = np.searchsorted(keys, key, side="left"), np.searchsorted(keys, key, side="right")
-        return np.stack([arrays.load(f"from-{bucket}")[a:b], arrays.load(f"to-{bucket}")[a:b]], axis=1)
+        first, last = arrays.load(f"from-{bucket}")[a:b], arrays.load(f"to-{bucket}")[a:b]
+        own = slice(*np.searchsorted(first, [place, place + (1 << int(_TEXT)) - 1]))
+        return np.stack([first[own], last[own]], axis=1) - place
 
     @arrow_udf("struct<n_words:long,n_removed:long,kept:string,spans:array<array<long>>>")
     def clean(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for keys, texts in batches:
             total, gone, kept, spans = [], [], [], []
             for key, value in zip(keys, texts):
-                words, at, left = value.as_py().split(), 0, []
-                found = removed(key.as_py())
-                found = found[found[:, 1] <= len(words)].tolist()
+                value = value.as_py()
+                words, at, left = value.split(), 0, []
+                found = removed(key.as_py(), text_place(value)).tolist()
                 for a, b in found:
                     left += words[at:a]
                     at = b

@@ -38,6 +38,21 @@ def test_equals_brute_force(spark, monkeypatch):
         assert all(sum(b - a for a, b in r.f.spans) == r.f.n_removed for r in found)
 
 
+def test_different_texts_under_one_id_do_not_share_their_repeats(spark):
+    texts = ["a b c d", "v w x y z", "a b c d e f g", "h i j"]
+    docs = spark.createDataFrame([(1, texts[0]), *[(2, t) for t in texts[1:]], (3, texts[1])], "doc_id long, text string").repartition(2)
+    found = docs.select("doc_id", "text", passages.without_repeats(docs, 3).alias("f")).collect()
+    assert {(r.doc_id, r.text): r.f.kept for r in found} == {(1, texts[0]): texts[0], (2, texts[1]): texts[1], (2, texts[2]): "e f g",
+                                                             (2, texts[3]): texts[3], (3, texts[1]): ""}
+
+
+def test_a_very_long_text_is_searched_whole(spark):
+    words = [f"w{i}" for i in range(300_000)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[-25:])), (3, " ".join(words[:10]))], "doc_id long, text string")
+    found = docs.select("doc_id", passages.without_repeats(docs, 20).alias("f")).collect()
+    assert {r.doc_id: (r.f.n_words, r.f.n_removed) for r in found} == {1: (300_000, 0), 2: (25, 25), 3: (10, 0)}
+
+
 def test_window_hashes_tell_orders_apart():
     words = passages.word_hashes([b"a", b"b"] * 30 + [b"b", b"a"])
     for size in (1, 2, 3, 20, 61):
