@@ -73,6 +73,7 @@ def protect_cards(wh: Warehouse, key: bytes) -> DataFrame:
             write_table(protected_cards(wh.table(name), key), targets[name])
     for name, target in targets.items():
         wh.replace(name, target)
+        wh.mark_written(name)
     for path in clear:
         wh.remove(path)
     return wh.table("silver/cards")

@@ -67,6 +67,7 @@ def retype_birth_date(wh: Warehouse) -> DataFrame:
         raise ValueError(f"{before} birth dates became {after}, but {listed} are listed as lost")
     wh.replace("silver/users_lost_birth_dates", lost)
     wh.replace("silver/users", target)
+    wh.mark_written("silver/users_lost_birth_dates", "silver/users")
     return wh.table("silver/users")
 
 
@@ -81,6 +82,8 @@ def erase_users(wh: Warehouse, ids: Iterable[str]) -> DataFrame:
     Ids match apart from white space around them. All four tables are written
     to a new folder before the warehouse turns to them, so a run that stops
     changes nothing and can be repeated. The exports themselves stay as they are.
+    The old files stay readable until ``wh.remove_unused()`` deletes them, which
+    completes a deletion on request.
     """
     spark = wh.spark
     for table in USER_TABLES:
@@ -103,6 +106,7 @@ def erase_users(wh: Warehouse, ids: Iterable[str]) -> DataFrame:
         before, after = old[table].count(), read_table(spark, f"{target}/{table}").count()
         counts.append((table, before, before - after, after))
     wh.derive_from({t: f"{target}/{t}" for t in left})
+    wh.mark_written(*(f"bronze/{t}" for t in left))
     for name in ("silver/transactions", "silver/users", "silver/cards", "gold/transactions", "gold/transaction_lines",
                  "gold/product_sales", "gold/daily_sales"):
         wh.ensure(name)

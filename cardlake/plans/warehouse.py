@@ -38,6 +38,11 @@ def _register_builders() -> None:
         importlib.import_module(module)
 
 
+def _written_with(name: str) -> list[str]:
+    """The tables that the builder of ``name`` writes."""
+    return [n for n, fn in BUILDERS.items() if fn is BUILDERS[name]]
+
+
 class Warehouse:
     """The bronze, silver, gold and star tables derived from one folder of raw exports.
 
@@ -110,7 +115,8 @@ class Warehouse:
             if name not in BUILDERS:
                 _register_builders()
             BUILDERS[name](self)
-            self.mark_written(name)
+            self.mark_built(name)
+            self._wrote.update(self.path(n) for n in _written_with(name))
 
     def mark_built(self, *names: str) -> None:
         self._built.update(names)
@@ -128,11 +134,26 @@ class Warehouse:
 
     def remove(self, path: str) -> None:
         """Delete a folder that this object wrote and no table uses any more."""
-        if not self.wrote(path) or any(path in self.paths(n) for n in self._built):
+        if not self.wrote(path) or path in self._in_use():
             raise ValueError(f"{path} is in use or belongs to another warehouse")
         remove_folder(self.spark, path)
         self._wrote.discard(path)
 
+    def _in_use(self) -> set[str]:
+        together = {n for name in self._built for n in (_written_with(name) if name in BUILDERS else [name])}
+        return {path for n in together for path in self.paths(n)} | set(self._copies.values())
+
+    def remove_unused(self) -> list[str]:
+        """Delete every folder that this object wrote and no table uses any more, and return their paths.
+
+        Until then, DataFrames over earlier states and forks of them stay
+        readable, and rows that were erased or replaced are still on disk.
+        """
+        unused = sorted(self._wrote - self._in_use())
+        for path in unused:
+            self.remove(path)
+        return unused
+
     def is_built(self, name: str) -> bool:
         return name in self._built
 
@@ -143,7 +164,7 @@ class Warehouse:
         finish, and a failed build leaves it in place.
         """
         _register_builders()
-        together = [n for n, fn in BUILDERS.items() if fn is BUILDERS[name]]
+        together = _written_with(name)
         before = {n: self._replaced[n] for n in together if n in self._replaced}
         self._replaced.update({n: f"{self.root}/{n}-{uuid.uuid4().hex[:8]}" for n in together})
         try:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import math
 from decimal import Decimal
 
@@ -60,6 +61,22 @@ def test_erasing_reaches_cards_transactions_and_derived_tables(wh):
     assert again.count() == 0
 
 
+def test_erased_rows_leave_the_disk_once_unused_files_go(spark, wh):
+    def files_with_erased_rows():
+        files = glob.glob(f"{wh.root.split('/derived-')[0]}/**/*.parquet", recursive=True)
+        return {f for f in files if {"T1", "T2", "C1", "1 "} & {str(v) for row in spark.read.parquet(f).collect() for v in row}}
+
+    wh.ensure("gold/transactions")
+    wh.ensure("star/dim_cards")
+    users.retype_birth_date(wh)
+    users.erase_users(wh, ["1"])
+    assert files_with_erased_rows()
+    left = {t: wh.table(t).count() for t in ("silver/transactions", "silver/transactions_quarantine", "silver/users", "gold/transactions")}
+    assert wh.remove_unused() and not files_with_erased_rows()
+    assert {t: wh.table(t).count() for t in left} == left and wh.table("star/fact_transactions").count() == 2
+    assert wh.remove_unused() == []
+
+
 def test_birth_dates_are_retyped_once_and_lost_texts_listed(wh):
     changed = users.retype_birth_date(wh)
     assert {r.user_id: r.birth_date for r in changed.collect()} == {"1 ": dt.date(1988, 2, 7), "3": None, "2": None}
