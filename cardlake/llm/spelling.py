@@ -125,12 +125,14 @@ def near_words(words: DataFrame) -> DataFrame:
     """All pairs of words one inserted, deleted or replaced letter apart: word, n, other, other_n, each pair in both orders.
 
     ``words`` has distinct words of at least four letters (word) and their number (n).
+    Each word has many keys, so the size of the stored words says little about
+    that of the tables joined here: they are merged, never broadcast.
     """
     counts = bigram_counts(words)
     held = words.select("word", "n").mapInArrow(_keyed(index_keys, counts), "key long, word string, n long")
     asked = words.select(F.col("word").alias("word"), F.col("n").alias("n")).mapInArrow(_keyed(query_keys, counts), "key long, word string, n long")
     asked = asked.select("key", F.col("word").alias("other"), F.col("n").alias("other_n"))
-    pairs = held.join(asked, "key").where(F.levenshtein("word", "other", 1) == 1)
+    pairs = held.join(asked.hint("merge"), "key").where(F.levenshtein("word", "other", 1) == 1)
     one, two = F.struct("word", "n"), F.struct(F.col("other").alias("word"), F.col("other_n").alias("n"))
     pairs = pairs.select(F.least(one, two).alias("a"), F.greatest(one, two).alias("b")).distinct()
     both = pairs.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("pair"))
@@ -142,7 +144,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     steps = stored(forms.select("word", F.col("form").alias("root")), "roots")
     while True:
         onward = steps.select(F.col("word").alias("root"), F.col("root").alias("_next"))
-        further = stored(steps.join(onward, "root", "left").select("word", F.coalesce("_next", "root").alias("root"), F.col("_next").isNotNull().alias("_moved")), "roots")
+        further = stored(steps.join(onward.hint("merge"), "root", "left").select("word", F.coalesce("_next", "root").alias("root"), F.col("_next").isNotNull().alias("_moved")), "roots")
         steps = further.drop("_moved")
         if further.where("_moved").isEmpty():
             return steps
@@ -169,4 +171,4 @@ def variants(found: DataFrame, shortest: int = 7, least: int = 2, ratio: int = 1
     form = F.when(-F.col("best.n") >= ratio * F.col("n"), F.struct(F.col("best.word").alias("word"), (-F.col("best.n")).alias("n")))
     named = stored(joined.select("word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), form.alias("form")), "forms")
     named = named.select("word", "n", "n_near", F.col("form.word").alias("form"), F.col("form.n").alias("form_n"))
-    return named.join(_roots(named.where("form is not null")), "word", "left").withColumn("root", F.coalesce("root", "word"))
+    return named.join(_roots(named.where("form is not null")).hint("merge"), "word", "left").withColumn("root", F.coalesce("root", "word"))

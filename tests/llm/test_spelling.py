@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 from cardlake.llm import spelling
+from cardlake.sources.scratch import stored
 
 
 def one_apart(a, b):
@@ -74,3 +75,10 @@ def test_pivots_are_the_cheapest_separate_bigrams():
         costs = dict(places)
         assert b >= a + 2
         assert costs[a] + costs[b] == min(m + n for i, m in places for j, n in places if j >= i + 2)
+
+
+def test_keys_of_words_are_never_broadcast(spark):
+    words = stored(spark.createDataFrame([("planets", 20), ("planet", 2)], "word string, n long"))  # of known, small size
+    pairs = spelling.near_words(words)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in pairs.collect()} == {("planets", 20, "planet", 2), ("planet", 2, "planets", 20)}
