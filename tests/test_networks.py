@@ -9,10 +9,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from cardlake.plans import jobs
+from cardlake.plans import jobs, networks
 from cardlake.plans.baskets import frequent_baskets
 from cardlake.plans.networks import company_lookalikes, company_rank
 from cardlake.plans.reference_sql import COMPANY_LOOKALIKES_SQL
+from cardlake.sources.scratch import stored
 from compare import duck_connection
 
 
@@ -58,6 +59,19 @@ def test_lookalikes_of_made_up_companies(spark):
     assert len(found) >= 0.98 * len(want) > 50
 
 
+def test_a_customer_of_every_company_makes_no_lookalikes(spark, monkeypatch):
+    written = {}
+
+    def kept(frame, name):
+        written[name] = stored(frame, name)
+        return written[name]
+
+    monkeypatch.setattr(networks, "stored", kept)
+    rows = [(f"b-{i}", user, False) for i in range(200) for user in ["everywhere", *(f"u{i}-{k}" for k in range(30))]]
+    assert company_lookalikes(spark.createDataFrame(rows, "business_id string, user_id string, declined boolean")).collect() == []
+    assert written["pairs"].count() < 1000  # so few of the 19,900 pairs had to be compared
+
+
 def test_frequent_baskets_equal_brute_force(spark):
     rng = random.Random(7)
     bundles = [[3, 20, 100], [1, 2, 3, 4], [7, 8, 9, 10, 11]]
