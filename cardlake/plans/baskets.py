@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import math
 from decimal import Decimal
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +17,8 @@ def baskets(gold: DataFrame, products: DataFrame) -> DataFrame:
 
     The catalogue is small and does not grow with the transactions.
     """
-    catalogue = products.agg(F.collect_set("product_id")).scalar()
-    items = F.array_intersect("product_ids", catalogue)
+    catalogue = [row.product_id for row in products.select("product_id").distinct().collect()]
+    items = F.filter(F.array_distinct("product_ids"), lambda product: product.isin(catalogue))
     return gold.select(items.alias("items")).where(F.size("items") > 0)
 
 
@@ -26,14 +26,27 @@ def frequent_baskets(gold: DataFrame, products: DataFrame, smallest: int = 3, mi
     """Sets of ``smallest`` or more products and how many baskets hold all of them.
 
     A set counts if it is in at least ``min_baskets`` baskets and in at least
-    ``min_share`` of all. Spark's parallel FP-growth finds the sets: each task
-    mines the prefix tree of some products' baskets, so no set is counted that
-    is not frequent up to its last product.
+    ``min_share`` of all. Sets grow by one product at a time, in the order of
+    the ids. A basket has one row for each frequent set that it holds, with the
+    products that may follow. So no task holds more than single baskets and the
+    frequent sets of one size, however many baskets there are.
     """
     found = stored(baskets(gold, products), "baskets")
-    total = found.count()
-    needed = max(min_baskets, math.ceil(Decimal(min_share) * total))
-    # Half a basket less than needed, so that rounding cannot move the limit by one.
-    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (needed - 0.5) / max(total, 1))).fit(found)
-    sets = model.freqItemsets.where((F.size("items") >= smallest) & (F.col("freq") >= needed))
-    return sets.select(F.array_join(F.array_sort("items").cast("array<string>"), ",").alias("products"), F.size("items").alias("size"), F.col("freq").alias("baskets"))
+    needed = max(min_baskets, math.ceil(Decimal(min_share) * found.count()))
+    held = found.select(F.array().cast("array<bigint>").alias("set"), F.array_sort("items").alias("following"))
+    sizes = []
+    while not sizes or not sizes[-1].isEmpty():
+        if sizes:
+            held = stored(_grown(held, sizes[-1]), "held-sets")
+        counts = held.select("set", F.explode("following").alias("next")).groupBy("set", "next").agg(F.count(F.lit(1)).alias("baskets"))
+        sizes.append(stored(counts.where(F.col("baskets") >= needed), "frequent-sets"))
+    sets = reduce(DataFrame.unionByName, sizes).select(F.concat("set", F.array("next")).alias("items"), "baskets")
+    return sets.where(F.size("items") >= smallest).select(
+        F.array_join(F.col("items").cast("array<string>"), ",").alias("products"), F.size("items").alias("size"), "baskets")
+
+
+def _grown(held: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each basket's sets with one more product, where ``frequent`` has them and another product may follow."""
+    longer = held.select("set", "following", F.posexplode("following").alias("_at", "next")).where(F.col("_at") + 1 < F.size("following"))
+    return longer.join(F.broadcast(frequent), ["set", "next"], "left_semi").select(
+        F.concat("set", F.array("next")).alias("set"), F.slice("following", F.col("_at") + 2, F.size("following")).alias("following"))

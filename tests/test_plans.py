@@ -8,6 +8,7 @@ import pytest
 
 from cardlake.functions.sql_functions import register_tax_function
 from cardlake.plans import jobs
+from cardlake.plans.baskets import baskets
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -49,3 +50,11 @@ def test_sql_tax_function(spark):
     register_tax_function(spark)
     got = spark.sql("SELECT apply_tax(100), apply_tax(0.05), apply_tax(NULL)").first()
     assert tuple(got) == (Decimal("121.000000000"), Decimal("0.061000000"), None)
+
+
+def test_baskets_look_products_up_instead_of_comparing_them_with_the_catalogue(spark):
+    products = spark.range(1, 801).withColumnRenamed("id", "product_id")
+    rows = spark.createDataFrame([([3, 3, 900, 1],), ([900],), (None,)], "product_ids array<long>")
+    found = baskets(rows, products)
+    assert [r["items"] for r in found.collect()] == [[3, 1]]
+    assert "array_intersect" not in plan_of(found) and " INSET " in plan_of(found)
