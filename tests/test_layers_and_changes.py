@@ -71,6 +71,16 @@ def test_silver_law_and_gold_layout(spark, wh):
     assert "PartitionFilters" in plan and "transaction_date" in plan
 
 
+def test_only_rows_with_repeated_ids_are_moved_for_the_cleaning(spark):
+    row = ("CcU-1", "b-1", "2021-03-04 11:00:00", "5.00", "0", "1", "1", "1.5", "2.5")  # made up for the test
+    ids = [f"id-{i}" for i in range(300)]
+    rows = [(i, *row) for i in ids] + [("twice", *row)] * 2 + [("other", *row), ("other", "CcU-2", *row[1:])]
+    raw = spark.createDataFrame(rows, RAW_SCHEMAS["transactions_raw"]).select(*layers.RAW_TX_COLUMNS).coalesce(1)
+    found = [(r.transaction_id, r.reason) for r in layers.classify_transactions(raw).collect()]
+    assert found[:300] == [(i, None) for i in ids]  # a shuffle would have changed their order
+    assert sorted(found[300:], key=str) == [("other", "conflicting_id")] * 2 + [("twice", None)]
+
+
 def test_redate_spreads_days(spark, wh):
     moved = layers.redate_transactions(wh.table("silver/transactions"), dt.date(2024, 12, 31), 50, seed=1)
     days = moved.groupBy(F.to_date("transaction_ts").alias("d")).count().collect()
