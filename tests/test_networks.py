@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -42,6 +43,20 @@ def test_company_ranks_solve_the_equations(spark):
     assert company_rank(frame.limit(0)).collect() == []
 
 
+def test_links_stay_where_they_are_in_every_round(spark):
+    links = spark.sql("SELECT concat('c-', id % 7) AS card_id, id % 5 AS company, 0.5D AS to_card, 0.25D AS to_company FROM range(100)")
+    links = links.repartition(4, "card_id").persist()
+    assert links.count() == 100
+    state = spark.sql("SELECT id AS company, 1.0D AS step FROM range(5)")
+    back = networks._passed_back(links, state, 1.0)
+    above_links = back._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#", above_links) == ["company"]  # only sums move
+    per_card = Counter(i % 7 for i in range(100))
+    want = {b: sum(0.25 * 0.5 * per_card[i % 7] for i in range(100) if i % 5 == b) for b in range(5)}
+    assert {r.company: r.back for r in back.collect()} == pytest.approx(want)
+    links.unpersist()
+
+
 def test_lookalikes_are_exact_and_nearly_complete(spark, data_root):
     want = {r[:2]: r[2:] for r in duck_connection(f"{data_root}/sf0.01").sql(COMPANY_LOOKALIKES_SQL).fetchall()}
     found = {(r.company_a, r.company_b): (r.shared_customers, r.similarity) for r in jobs.company_lookalikes(spark, f"{data_root}/sf0.01").collect()}
