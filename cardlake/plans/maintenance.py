@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.dates import date_key, date_parts
 from cardlake.operators.changes import parent_stubs, split_where, update_from_pairs
+from cardlake.operators.membership import likely_members, sure_strangers
 from cardlake.plans.warehouse import Warehouse
 from cardlake.schemas import FACT_COLUMNS
 from cardlake.sources.tables import append_rows, path_exists, read_table, write_table
@@ -21,21 +22,31 @@ from cardlake.sources.tables import append_rows, path_exists, read_table, write_
 ARCHIVE_COLUMNS = tuple(c for c in FACT_COLUMNS if c != "date_key")
 
 
+def _without(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose transaction id is not among ``ids``; only those that may be are joined."""
+    hashed, hashes = rows.withColumn("_hash", F.xxhash64("transaction_id")), ids.select(F.xxhash64("transaction_id"))
+    # An anti join would be moved ahead of the look into the bitmap, and shuffle all rows.
+    marked = ids.withColumn("_found", F.lit(True))
+    unsure = likely_members(hashed, "_hash", hashes).join(marked, "transaction_id", "left").where("_found is null").drop("_found")
+    return sure_strangers(hashed, "_hash", hashes).unionByName(unsure).select(*rows.columns)
+
+
 def archive_transactions(fact: DataFrame, archive_path: str, next_fact_path: str, condition: Column) -> DataFrame:
     """Move fact rows where ``condition`` holds into the archive, then write the fact without them.
 
     Step 1 appends matching rows whose id is not archived yet, so a repeated
     run adds nothing twice. Step 2 writes the next fact state without every
-    archived id. A stop between the steps is repaired by running again.
+    archived id. A stop between the steps is repaired by running again. Most
+    rows that stay are told from archived ones without being shuffled.
     """
     spark = fact.sparkSession
-    matched, _ = split_where(fact, condition)
+    matched, others = split_where(fact, condition)
     if path_exists(spark, archive_path):
         done = read_table(spark, archive_path).select("transaction_id")
         matched = matched.join(done, "transaction_id", "left_anti")
     append_rows(matched, archive_path, ARCHIVE_COLUMNS)
     archived = read_table(spark, archive_path).select("transaction_id")
-    write_table(fact.join(archived, "transaction_id", "left_anti").select(*fact.columns), next_fact_path)
+    write_table(_without(others, archived), next_fact_path)
     return read_table(spark, archive_path)
 
 

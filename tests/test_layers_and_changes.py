@@ -118,6 +118,20 @@ def test_archive_is_restartable(spark, wh, scratch):
     assert remaining.join(again, "transaction_id").count() == 0
 
 
+def test_rows_that_stay_are_not_shuffled_to_archive_others(spark):
+    rows = spark.sql("SELECT concat('t-', id) AS transaction_id, id AS amount FROM range(2000)")
+    gone = spark.sql("SELECT concat('t-', id * 3) AS transaction_id FROM range(400)")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rest = maintenance._without(rows, gone)
+        shuffled = rest._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(transaction_id")[1]
+        assert "BroadcastHashJoin" in shuffled  # the look into the bitmap comes before the shuffle
+        assert sorted(r.amount for r in rest.collect()) == [i for i in range(2000) if i % 3 or i >= 1200]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_inserted_transactions_reach_fact_dimensions_and_dates_once(spark, wh, scratch):
     """Made-up rows: one with unknown keys on a new day, one with known keys, one whose id the fact holds."""
     own = wh.fork(scratch)
