@@ -27,6 +27,20 @@ def test_transaction_time_layouts(spark):
     ]
 
 
+def test_transaction_times_at_the_edges_of_their_layouts(spark):
+    got = one_col(spark, [
+        "2022-04-11T16:06:10.123456789-00:30", "2022-04-11T16:06:10+19:30", "2022-04-11T16:06:10.+01:00", "2022-04-11T16:06:10",
+        "2022-02-30T16:06:10+01:00", "31/12/2021 23:59:59", "31/02/2021 10:00:00", "04/13/2021 10:00:00", "04/03/2021 24:00:00",
+    ], C.parse_transaction_ts)
+    assert got == [dt.datetime(2022, 4, 11, 16, 36, 10, 123456), dt.datetime(2022, 4, 10, 20, 36, 10), None, None,
+                   None, dt.datetime(2021, 12, 31, 23, 59, 59), None, None, None]
+
+
+def test_trimming_takes_white_space_from_the_edges_only(spark):
+    got = one_col(spark, [" a b\t", "\r\n\v\fa\n\n", " \n", "", None, "a \u0085", "a \u2028"], C.trim_ws)
+    assert got == ["a b", "a", "", "", None, "a \u0085", "a \u2028"]
+
+
 def test_amount_defaults_to_zero(spark):
     got = one_col(spark, ["12.50", " 7 ", "-3.1", "259,41", "$5.00", "abc", "", None, "1.234", "12."], C.clean_amount)
     assert got == [Decimal("12.50"), Decimal("7.00"), Decimal("-3.10"), Decimal(0), Decimal(0), Decimal(0),
